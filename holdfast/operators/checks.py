@@ -234,3 +234,16 @@ def evaluate_checks(srm: DataFrame, ks: DataFrame, alpha: float = 0.05, srm_alph
         "significant_features",
         F.size("significant_features").cast("bigint").alias("n_significant"),
     )
+
+
+def combine_single_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row report tables side by side, without a join.
+
+    Each frame contributes its own columns; the stacked rows fold into one
+    row, each column taking the single value its frame supplied.
+    """
+    merged = frames[0]
+    for f in frames[1:]:
+        merged = merged.unionByName(f, allowMissingColumns=True)
+    names = list(dict.fromkeys(c for f in frames for c in f.columns))
+    return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
