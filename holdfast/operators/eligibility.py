@@ -163,4 +163,4 @@ def eligible_base(snapshot: DataFrame, month: ReportMonth, rules: EligibilityRul
 
 def restrict_to_eligible(snapshot_rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Semi join: each snapshot row at most once, never multiplied by the id list."""
-    return snapshot_rows.join(ids.select("subs_id"), "subs_id", "left_semi")
+    return snapshot_rows.join(ids.select("subs_id"), "subs_id", "left_semi").select(*snapshot_rows.columns)

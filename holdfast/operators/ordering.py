@@ -26,6 +26,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 DEFAULT_RANGES = 64
 DEFAULT_TIE_RANGES = 16
+# Cut points only balance the blocks, so a coarse sketch is enough.
+CUT_ACCURACY = 1000
 
 
 def _cuts(n: int) -> list[float]:
@@ -72,8 +74,8 @@ def running_totals(
     probs = _cuts(n_ranges)
     tie_probs = _cuts(n_tie_ranges)
     aggs = [
-        F.percentile_approx(value_col, probs, 10000).alias("_vc"),
-        F.percentile_approx(id_col, tie_probs, 10000).alias("_ic"),
+        F.percentile_approx(value_col, probs, CUT_ACCURACY).alias("_vc"),
+        F.percentile_approx(id_col, tie_probs, CUT_ACCURACY).alias("_ic"),
     ]
     for name, expr in (extra_stats or {}).items():
         aggs.append(expr.alias(name))

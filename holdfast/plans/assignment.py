@@ -33,7 +33,8 @@ def new_units(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -
 
 def latest_assignment(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Each subscriber's newest ledger row on or before the report month."""
-    return history.latest_assignment(common.ledger_table(spark, tables_dir), as_of=month_of(report_month).start)
+    latest = history.latest_assignment(common.ledger_table(spark, tables_dir), as_of=month_of(report_month).start)
+    return latest.select("subs_id", *history.EXISTING, "created_at")
 
 
 def attach_existing_assignment(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:

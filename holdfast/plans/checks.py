@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import balance, checks
+from ..sources import workspace
 from ..settings import SEGMENT_COLUMNS, SplitSettings
 from . import assignment
 from .common import REPORT_MONTH
 
 
-def _current(spark, tables_dir, report_month, settings):
-    return assignment.current_assignment(spark, tables_dir, report_month, settings)
+def _current(spark, tables_dir, report_month, settings, materialized: bool = False):
+    """The month's current assignment; KS jobs read it several times, so they stage it once."""
+    cur = assignment.current_assignment(spark, tables_dir, report_month, settings)
+    return workspace.materialize(cur, "current") if materialized else cur
 
 
 def srm_check(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
@@ -22,7 +25,7 @@ def srm_check(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, s
 
 def ks_checks(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Two-sample KS per balance feature with q-values, on all values."""
-    cur = _current(spark, tables_dir, report_month, settings)
+    cur = _current(spark, tables_dir, report_month, settings, materialized=True)
     return checks.ks_checks(cur, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n)
 
 
@@ -38,14 +41,14 @@ def ks_sample_per_group(spark: SparkSession, tables_dir: str, report_month=REPOR
 
 def ks_checks_capped(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings(), cap: int = 100_000) -> DataFrame:
     """KS with statistic and p-value on the capped sample; summaries on all values."""
-    cur = _current(spark, tables_dir, report_month, settings)
+    cur = _current(spark, tables_dir, report_month, settings, materialized=True)
     sample = checks.sample_per_group(cur, settings.ks_features, cap)
     return checks.ks_checks(cur, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n, sample=sample)
 
 
 def evaluate_checks(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """SRM and KS turned into pass/fail flags for the current assignment."""
-    cur = _current(spark, tables_dir, report_month, settings)
+    cur = _current(spark, tables_dir, report_month, settings, materialized=True)
     srm = checks.srm_check(cur, settings.control_share)
     ks = checks.ks_checks(cur, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n)
     return checks.evaluate_checks(srm, ks, settings.ks_alpha, settings.srm_alpha)
@@ -73,7 +76,8 @@ def gate(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFram
 
 def assignment_gate(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """The blocking gate evaluated on the month's new split."""
-    return gate(assignment.assigned_new(spark, tables_dir, report_month, settings), settings)
+    new = workspace.materialize(assignment.assigned_new(spark, tables_dir, report_month, settings), "new-split")
+    return gate(new, settings)
 
 
 def campaign_slice(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:

@@ -105,9 +105,11 @@ def assign_month(spark: SparkSession, tables_dir: str, month, ledger: DataFrame,
 
 def advisory_tables(rows: DataFrame, ledger: DataFrame, month, settings: SplitSettings, inserted_rows: int) -> dict[str, DataFrame]:
     """The advisory report of a run: status row plus the tables written beside it."""
-    srm = checks.srm_check(rows, settings.control_share)
-    ks = checks.ks_checks(rows, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n)
-    summary = run_summary_row(rows, srm, ks, month, settings, inserted_rows)
+    srm = workspace.materialize(checks.srm_check(rows, settings.control_share).coalesce(1), "srm")
+    ks = workspace.materialize(
+        checks.ks_checks(rows, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n).coalesce(1), "ks"
+    )
+    summary = workspace.materialize(run_summary_row(rows, srm, ks, month, settings, inserted_rows).coalesce(1), "summary")
     status = summary.select(
         "report_dt",
         F.when(
