@@ -291,18 +291,16 @@ def describe_all(df: DataFrame) -> DataFrame:
     if text:
         long = long_text(df, text).where(F.col("value").isNotNull())
         counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-        per = Window.partitionBy("feature")
-        w = per.orderBy(F.col("_c").desc(), F.col("value").asc())
-        ranked = counts.withColumns(
-            {"_rn": F.row_number().over(w), "_count": F.sum("_c").over(per), "_unique": F.count(F.lit(1)).over(per)}
+        sizes = counts.groupBy("feature").agg(
+            F.sum("_c").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("unique")
         )
-        top = ranked.where(F.col("_rn") == 1).select(
-            "feature",
-            F.col("_count").cast("bigint").alias("count"),
-            F.col("_unique").cast("bigint").alias("unique"),
-            F.col("value").alias("top"),
-            F.col("_c").cast("bigint").alias("freq"),
+        # row_number() == 1 alone in its window plans as a partial group limit,
+        # so each task forwards one candidate per feature, not every value
+        w = Window.partitionBy("feature").orderBy(F.col("_c").desc(), F.col("value").asc())
+        mode = counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
+            "feature", F.col("value").alias("top"), F.col("_c").cast("bigint").alias("freq")
         )
+        top = sizes.join(mode, "feature")
         all_text = df.sparkSession.createDataFrame([(c,) for c in text], "feature string")
         text_rows = all_text.join(top, "feature", "left").select(
             "feature",

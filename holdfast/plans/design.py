@@ -366,3 +366,8 @@ def split_validation_study(spark: SparkSession, tables_dir: str, report_month=RE
     return merged.select(
         "rows", "control_share", "test_share", "srm_p_value", "ks_features", "ks_significant", "max_strata_deviation", verdict.alias("verdict")
     )
+
+
+def design_comparison_long(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
+    """The design comparison as (design, metric, value) rows, for dashboards."""
+    return compare_designs_long(compare_designs(spark, tables_dir, report_month))

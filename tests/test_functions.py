@@ -1,5 +1,6 @@
 """Unit vectors for bands, keys, hashes, quotas and the statistics helpers."""
 
+import hashlib
 import math
 
 import pytest
@@ -49,15 +50,20 @@ def test_strata_key_text(spark):
 
 
 def test_hash_vectors(spark):
-    # 8-byte BLAKE2b of '<id>|<salt>' and its unsigned value
-    salt = "ukg_global_holdout_v1"
-    assert blake2b_hex_text(f"1|{salt}") == "050bd12ec8a89da7"
-    df = spark.createDataFrame([(1,), (2,), (1001,), (None,)], "id bigint")
+    # Spark's hashes equal hashlib's: 8-byte BLAKE2b of '<id>|<salt>', and md5's first 16 hex digits
+    salt = "global_holdout_v1"
+    ids = [1, 2, 1001, None]
+    texts = [f"{'MISSING' if i is None else i}|{salt}" for i in ids]
+    want_blake = [hashlib.blake2b(t.encode(), digest_size=8).hexdigest() for t in texts]
+    want_md5 = [hashlib.md5(t.encode()).hexdigest()[:16] for t in texts]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
     rows = df.select(hash_hex("id", salt).alias("h")).select("h", hex_to_decimal("h").alias("d")).collect()
-    assert [r.h for r in rows] == ["050bd12ec8a89da7", "fc44942f9ac8c8d8", "a619576a37c47626", "970fdf17a671407d"]
-    assert [int(r.d) for r in rows] == [363614193798651303, 18177816928155388120, 11968693598427575846, 10885164117047459965]
-    md5 = df.select(hash_hex("id", salt, "md5")).collect()
-    assert [r[0] for r in md5] == ["3be5a2beb9f4644c", "59e49737f403ab7c", "e224ef1bac971df2", "b2cdd1a91952aaae"]
+    assert [r.h for r in rows] == want_blake
+    assert [int(r.d) for r in rows] == [int(h, 16) for h in want_blake]
+    assert [r[0] for r in df.select(hash_hex("id", salt, "md5")).collect()] == want_md5
+    assert blake2b_hex_text("1|x") == hashlib.blake2b(b"1|x", digest_size=8).hexdigest()
+    # a full-length digest cut to 8 bytes is a different hash
+    assert blake2b_hex_text("1|x") != hashlib.blake2b(b"1|x").hexdigest()[:16]
 
 
 @pytest.mark.parametrize(
@@ -78,13 +84,14 @@ def test_quota_vectors(spark, sizes, expected):
 
 
 def test_split_example_and_properties(spark):
-    # ids 1..6 in A, 7..10 in B: one control seat, the smallest hash in A
+    # ids 1..6 in A, 7..10 in B: one control seat, which goes to the smallest hash in A
+    salt = "global_holdout_v1"
     rows = [(i, "A" if i <= 6 else "B") for i in range(1, 11)]
     df = spark.createDataFrame(rows, "subs_id bigint, strata_key string")
-    blake = stratified_assign(df, SplitSettings(salt="ukg_global_holdout_v1")).where("is_control = 1").collect()
-    assert [r.subs_id for r in blake] == [1]
-    md5 = stratified_assign(df, SplitSettings(salt="ukg_global_holdout_v1", hash_algorithm="md5")).where("is_control = 1").collect()
-    assert [r.subs_id for r in md5] == [6]
+    for algo, fn in (("blake2b", lambda t: hashlib.blake2b(t, digest_size=8).hexdigest()), ("md5", lambda t: hashlib.md5(t).hexdigest()[:16])):
+        want = min(range(1, 7), key=lambda i: (fn(f"{i}|{salt}".encode()), i))
+        got = stratified_assign(df, SplitSettings(salt=salt, hash_algorithm=algo)).where("is_control = 1").collect()
+        assert [r.subs_id for r in got] == [want]
 
 
 def test_split_ignores_partitioning_and_skew(spark):
