@@ -40,12 +40,27 @@ def _array_lit(values: Sequence, cast: str) -> Column:
     return F.array(*[F.lit(v).cast(cast) for v in values])
 
 
-def _per_group(group: Column, arrays: Mapping, cast: str) -> Column:
+def _count_below(v: Column, cuts: Sequence, cast: str, lo: int = 0, hi: int | None = None) -> Column:
+    """Number of ``cuts`` strictly below ``v``, as a balanced tree of comparisons.
+
+    A binary search written as nested ``when``: about log2(len(cuts))
+    comparisons per row, all inside whole-stage codegen.
+    """
+    hi = len(cuts) if hi is None else hi
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(v > F.lit(cuts[mid]).cast(cast), _count_below(v, cuts, cast, mid + 1, hi)).otherwise(
+        _count_below(v, cuts, cast, lo, mid)
+    )
+
+
+def _per_group(group: Column, per_key: Mapping, build, default: Column) -> Column:
     expr = None
-    for key, values in arrays.items():
-        arr = _array_lit(values, cast)
-        expr = F.when(group == F.lit(key), arr) if expr is None else expr.when(group == F.lit(key), arr)
-    return expr if expr is not None else F.array().cast(f"array<{cast}>")
+    for key, values in per_key.items():
+        branch = build(values)
+        expr = F.when(group == F.lit(key), branch) if expr is None else expr.when(group == F.lit(key), branch)
+    return expr.otherwise(default) if expr is not None else default
 
 
 def _value_type(df: DataFrame, col: str) -> str:
@@ -83,12 +98,13 @@ def running_totals(
     stats = {r["_g"]: r for r in rows}
     vtype = _value_type(df, value_col)
     itype = df.schema[id_col].dataType.simpleString()
-    vcuts = _per_group(g, {k: sorted(set(r["_vc"] or [])) for k, r in stats.items()}, vtype)
-    icuts = _per_group(g, {k: sorted(set(r["_ic"] or [])) for k, r in stats.items()}, itype)
-    v = F.col(value_col)
-    rng = F.size(F.filter(vcuts, lambda c: c < v))
-    upper = F.try_element_at(vcuts, rng + 1)
-    sub = F.when(v == upper, F.size(F.filter(icuts, lambda c: c < F.col(id_col)))).otherwise(F.lit(-1))
+    vcuts = {k: sorted(set(r["_vc"] or [])) for k, r in stats.items()}
+    icuts = {k: sorted(set(r["_ic"] or [])) for k, r in stats.items()}
+    v, i = F.col(value_col), F.col(id_col)
+    rng = _per_group(g, vcuts, lambda cuts: _count_below(v, cuts, vtype), F.lit(0))
+    upper = F.try_element_at(_per_group(g, vcuts, lambda cuts: _array_lit(cuts, vtype), _array_lit([], vtype)), rng + 1)
+    tie = _per_group(g, icuts, lambda cuts: _count_below(i, cuts, itype), F.lit(0))
+    sub = F.when(v == upper, tie).otherwise(F.lit(-1))
     keyed = df.withColumns({"_g": g, "_r": rng, "_s": sub})
     block = ["_g", "_r", "_s"]
     totals = keyed.groupBy(*block).agg(*[F.sum(w).alias(f"_t_{n}") for n, w in weights.items()])

@@ -203,3 +203,23 @@ def test_report_month_parsing():
     assert parse_report_month("2026-02-01").end.isoformat() == "2026-02-28"
     with pytest.raises(ValueError):
         parse_report_month("2026-02-15")
+
+
+def test_exact_rank_with_heavy_ties_matches_sorting(spark):
+    import random
+
+    from holdfast.operators.ordering import exact_rank
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(1, 6001):
+        g = "a" if i % 3 else "b"
+        v = 42.0 if rnd.random() < 0.35 else round(rnd.lognormvariate(3, 1.5), 2)
+        rows.append((g, v, rnd.randrange(10**12, 10**13)))
+    df = spark.createDataFrame(rows, "g string, v double, id bigint").dropDuplicates(["g", "id"])
+    ranked, _ = exact_rank(df, "v", "id", group_col="g", n_ranges=16)
+    got = {(r.g, r.id): r["rank"] for r in ranked.collect()}
+    for grp in ("a", "b"):
+        members = sorted((v, i) for (g, v, i) in {(r.g, r.v, r.id) for r in df.collect()} if g == grp)
+        for pos, (v, i) in enumerate(members, start=1):
+            assert got[(grp, i)] == pos
