@@ -12,7 +12,8 @@ row of a group to one task.  Here the order is cut into ranges first:
   broadcast table of block totals, gives the exact global position.
 
 Approximate cut points only change how evenly blocks are loaded, never the
-result.  The broadcast table has at most groups x ranges x (tie ranges + 1)
+result.  Groups small enough for one task (checked in the same pass that finds
+the cut points) skip the blocks and use one window each.  The broadcast table has at most groups x ranges x (tie ranges + 1)
 rows, a bound fixed by the parameters.
 """
 
@@ -28,39 +29,28 @@ DEFAULT_RANGES = 64
 DEFAULT_TIE_RANGES = 16
 # Cut points only balance the blocks, so a coarse sketch is enough.
 CUT_ACCURACY = 1000
+# Groups up to this many rows are ordered by one window each; larger groups
+# are cut into range blocks.  The row counts come from the cut-point pass.
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 def _cuts(n: int) -> list[float]:
     return [i / n for i in range(1, n)]
 
 
-def _array_lit(values: Sequence, cast: str) -> Column:
-    if not values:
-        return F.array().cast(f"array<{cast}>")
-    return F.array(*[F.lit(v).cast(cast) for v in values])
+def _bounds_table(spark, per_key: Mapping, cast: str, name: str) -> DataFrame:
+    """One row per (group, range): ``lo < value <= hi``; open ends are NULL."""
+    rows = []
+    for key, cuts in per_key.items():
+        edges = [None, *cuts, None]
+        for r in range(len(cuts) + 1):
+            rows.append((str(key), r, edges[r], edges[r + 1]))
+    schema = f"_g string, {name} int, {name}_lo {cast}, {name}_hi {cast}"
+    return spark.createDataFrame(rows, schema)
 
 
-def _count_below(v: Column, cuts: Sequence, cast: str, lo: int = 0, hi: int | None = None) -> Column:
-    """Number of ``cuts`` strictly below ``v``, as a balanced tree of comparisons.
-
-    A binary search written as nested ``when``: about log2(len(cuts))
-    comparisons per row, all inside whole-stage codegen.
-    """
-    hi = len(cuts) if hi is None else hi
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v > F.lit(cuts[mid]).cast(cast), _count_below(v, cuts, cast, mid + 1, hi)).otherwise(
-        _count_below(v, cuts, cast, lo, mid)
-    )
-
-
-def _per_group(group: Column, per_key: Mapping, build, default: Column) -> Column:
-    expr = None
-    for key, values in per_key.items():
-        branch = build(values)
-        expr = F.when(group == F.lit(key), branch) if expr is None else expr.when(group == F.lit(key), branch)
-    return expr.otherwise(default) if expr is not None else default
+def _in_range(value: Column, lo: Column, hi: Column) -> Column:
+    return (lo.isNull() | (value > lo)) & (hi.isNull() | (value <= hi))
 
 
 def _value_type(df: DataFrame, col: str) -> str:
@@ -77,6 +67,7 @@ def running_totals(
     n_ranges: int = DEFAULT_RANGES,
     n_tie_ranges: int = DEFAULT_TIE_RANGES,
     extra_stats: Mapping[str, Column] | None = None,
+    max_rows_per_task: int | None = None,
 ):
     """Inclusive running sums of ``weights`` in (value, id) order within each group.
 
@@ -94,18 +85,29 @@ def running_totals(
     ]
     for name, expr in (extra_stats or {}).items():
         aggs.append(expr.alias(name))
+    aggs.append(F.count(F.lit(1)).alias("_rows"))
     rows = df.groupBy(g.alias("_g")).agg(*aggs).collect()
     stats = {r["_g"]: r for r in rows}
+    limit = MAX_ROWS_PER_TASK if max_rows_per_task is None else max_rows_per_task
+    if all(r["_rows"] <= limit for r in rows):
+        # every group fits one task: a plain window per group
+        part = [group_col] if group_col else []
+        whole = Window.partitionBy(*part).orderBy(value_col, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({f"{n}_cum": F.sum(w).over(whole) for n, w in weights.items()}), stats
     vtype = _value_type(df, value_col)
     itype = df.schema[id_col].dataType.simpleString()
+    spark = df.sparkSession
     vcuts = {k: sorted(set(r["_vc"] or [])) for k, r in stats.items()}
     icuts = {k: sorted(set(r["_ic"] or [])) for k, r in stats.items()}
+    value_ranges = _bounds_table(spark, vcuts, vtype, "_r")
+    id_ranges = _bounds_table(spark, icuts, itype, "_ir")
     v, i = F.col(value_col), F.col(id_col)
-    rng = _per_group(g, vcuts, lambda cuts: _count_below(v, cuts, vtype), F.lit(0))
-    upper = F.try_element_at(_per_group(g, vcuts, lambda cuts: _array_lit(cuts, vtype), _array_lit([], vtype)), rng + 1)
-    tie = _per_group(g, icuts, lambda cuts: _count_below(i, cuts, itype), F.lit(0))
-    sub = F.when(v == upper, tie).otherwise(F.lit(-1))
-    keyed = df.withColumns({"_g": g, "_r": rng, "_s": sub})
+    # Both bound tables are broadcast; their size is fixed by the range counts.
+    keyed = df.withColumn("_g", g.cast("string"))
+    keyed = keyed.join(F.broadcast(value_ranges), ["_g"]).where(_in_range(v, F.col("_r_lo"), F.col("_r_hi")))
+    keyed = keyed.join(F.broadcast(id_ranges), ["_g"]).where(_in_range(i, F.col("_ir_lo"), F.col("_ir_hi")))
+    keyed = keyed.withColumn("_s", F.when(v == F.col("_r_hi"), F.col("_ir")).otherwise(F.lit(-1)))
+    keyed = keyed.drop("_r_lo", "_r_hi", "_ir", "_ir_lo", "_ir_hi")
     block = ["_g", "_r", "_s"]
     totals = keyed.groupBy(*block).agg(*[F.sum(w).alias(f"_t_{n}") for n, w in weights.items()])
     before = Window.partitionBy("_g").orderBy("_r", "_s").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,9 +128,11 @@ def exact_rank(
     rank_col: str = "rank",
     n_ranges: int = DEFAULT_RANGES,
     extra_stats: Mapping[str, Column] | None = None,
+    max_rows_per_task: int | None = None,
 ):
     """Position 1..n of each row within its group in (value, id) order."""
     out, stats = running_totals(
-        df, value_col, id_col, {rank_col: F.lit(1)}, group_col, n_ranges, extra_stats=extra_stats
+        df, value_col, id_col, {rank_col: F.lit(1)}, group_col, n_ranges,
+        extra_stats=extra_stats, max_rows_per_task=max_rows_per_task,
     )
     return out.withColumnRenamed(f"{rank_col}_cum", rank_col), stats

@@ -184,7 +184,10 @@ def test_quantile_bands(spark):
     assert {r.band for r in quantile_buckets(same, {"band": ("v", ("L1", "L2"), "Z")}).collect()} == {"L1"}
 
 
-def test_quantile_bands_match_brute_force(spark):
+def test_quantile_bands_match_brute_force(spark, monkeypatch):
+    from holdfast.operators import ordering
+
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 50)  # force the range-block path
     import random
 
     rnd = random.Random(7)
@@ -217,9 +220,32 @@ def test_exact_rank_with_heavy_ties_matches_sorting(spark):
         v = 42.0 if rnd.random() < 0.35 else round(rnd.lognormvariate(3, 1.5), 2)
         rows.append((g, v, rnd.randrange(10**12, 10**13)))
     df = spark.createDataFrame(rows, "g string, v double, id bigint").dropDuplicates(["g", "id"])
-    ranked, _ = exact_rank(df, "v", "id", group_col="g", n_ranges=16)
+    ranked, _ = exact_rank(df, "v", "id", group_col="g", n_ranges=16, max_rows_per_task=100)
     got = {(r.g, r.id): r["rank"] for r in ranked.collect()}
     for grp in ("a", "b"):
         members = sorted((v, i) for (g, v, i) in {(r.g, r.v, r.id) for r in df.collect()} if g == grp)
         for pos, (v, i) in enumerate(members, start=1):
             assert got[(grp, i)] == pos
+
+
+def test_ks_statistic_same_on_both_paths(spark, monkeypatch):
+    import random
+
+    from holdfast.operators import ordering
+
+    rnd = random.Random(5)
+    rows = [(f, "control" if rnd.random() < 0.1 else "test", float(rnd.choice([0, 0, 1, 2, 3]) if f == "a" else round(rnd.gauss(0, 1), 3)))
+            for f in ("a", "b") for _ in range(3000)]
+    long = spark.createDataFrame(rows, "feature string, experiment_group string, value double")
+    one = {r.feature: r.ks_stat for r in ks_statistics(long).collect()}
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 10)
+    blocks = {r.feature: r.ks_stat for r in ks_statistics(long).collect()}
+    assert one == pytest.approx(blocks)
+    for f in ("a", "b"):
+        c = sorted(v for g, s, v in [(r[0], r[1], r[2]) for r in rows] if g == f and s == "control")
+        t = sorted(v for g, s, v in [(r[0], r[1], r[2]) for r in rows] if g == f and s == "test")
+        pts = sorted(set(c + t))
+        import bisect
+
+        d = max(abs(bisect.bisect_right(c, x) / len(c) - bisect.bisect_right(t, x) / len(t)) for x in pts)
+        assert one[f] == pytest.approx(d)
