@@ -26,18 +26,18 @@ month_rows AS (
          flag_4g,
          flag_abonka,
          lifetime_total,
-         CASE WHEN isnan(revenue_total_interconnect) THEN NULL ELSE revenue_total_interconnect END AS revenue_total_interconnect,
-         CASE WHEN isnan(revenue_total) THEN NULL ELSE revenue_total END AS revenue_total,
-         CASE WHEN isnan(usage_internet) THEN NULL ELSE usage_internet END AS usage_internet,
+         CASE WHEN lower(CAST(revenue_total_interconnect AS VARCHAR)) = 'nan' THEN NULL ELSE revenue_total_interconnect END AS revenue_total_interconnect,
+         CASE WHEN lower(CAST(revenue_total AS VARCHAR)) = 'nan' THEN NULL ELSE revenue_total END AS revenue_total,
+         CASE WHEN lower(CAST(usage_internet AS VARCHAR)) = 'nan' THEN NULL ELSE usage_internet END AS usage_internet,
          tranz_flag,
          balance_user,
          multiplay,
          app_user,
          first_sim,
          days_without_payment,
-         CASE WHEN isnan(total_recharge) THEN NULL ELSE total_recharge END AS total_recharge,
-         CASE WHEN isnan(balance_end) THEN NULL ELSE balance_end END AS balance_end,
-         CASE WHEN isnan(total_mou) THEN NULL ELSE total_mou END AS total_mou
+         CASE WHEN lower(CAST(total_recharge AS VARCHAR)) = 'nan' THEN NULL ELSE total_recharge END AS total_recharge,
+         CASE WHEN lower(CAST(balance_end AS VARCHAR)) = 'nan' THEN NULL ELSE balance_end END AS balance_end,
+         CASE WHEN lower(CAST(total_mou AS VARCHAR)) = 'nan' THEN NULL ELSE total_mou END AS total_mou
   FROM subscriber_month
   WHERE dt = DATE '2026-02-01' AND subs_id IN (SELECT subs_id FROM eligible)
 ),
@@ -67,7 +67,7 @@ banded AS (
             WHEN lifetime_total > 365 AND lifetime_total <= 730 THEN '1-2y'
             WHEN lifetime_total > 730 AND lifetime_total <= 10000 THEN '2y+'
             ELSE 'UNKNOWN' END AS tenure_bucket,
-         CASE WHEN revenue_total IS NULL OR isnan(revenue_total) THEN 'UNKNOWN'
+         CASE WHEN revenue_total IS NULL OR lower(CAST(revenue_total AS VARCHAR)) = 'nan' THEN 'UNKNOWN'
             WHEN revenue_total = 0 THEN 'ARPU_ZERO'
             WHEN revenue_total > 0 AND revenue_total <= 10 THEN 'ARPU_0_10'
             WHEN revenue_total > 10 AND revenue_total <= 300 THEN 'ARPU_10_300'
@@ -77,7 +77,7 @@ banded AS (
             WHEN revenue_total > 1000 AND revenue_total <= 2000 THEN 'ARPU_1000_2000'
             WHEN revenue_total > 2000 THEN 'ARPU_2000_PLUS'
             ELSE 'UNKNOWN' END AS arpu_bucket,
-         CASE WHEN usage_internet IS NULL OR isnan(usage_internet) THEN 'UNKNOWN'
+         CASE WHEN usage_internet IS NULL OR lower(CAST(usage_internet AS VARCHAR)) = 'nan' THEN 'UNKNOWN'
             WHEN usage_internet = 0 THEN 'TRAFFIC_ZERO'
             WHEN usage_internet > 0 AND usage_internet <= 500 THEN 'TRAFFIC_LIGHT'
             WHEN usage_internet > 500 AND usage_internet <= 2000 THEN 'TRAFFIC_MID'
