@@ -37,7 +37,10 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        if abs(v) < 1e-9:
+            return 0.0
+        # engines accumulate floating sums in different orders: compare 10 significant digits
+        return float(f"{v:.10g}") + 0.0
     if isinstance(v, (np.floating,)):
         return norm(float(v))
     if isinstance(v, (np.integer,)):
