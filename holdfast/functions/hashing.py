@@ -25,11 +25,16 @@ def blake2b_hex_text(text: str) -> str:
     return hashlib.blake2b(text.encode("utf-8"), digest_size=8).hexdigest()
 
 
-@pandas_udf(StringType())
-def _blake2b_hex(texts: pd.Series) -> pd.Series:
+def _blake2b_series(texts: pd.Series) -> pd.Series:
     return texts.map(blake2b_hex_text)
 
 
+# The hash is a pure function, but it is declared non-deterministic so that
+# Catalyst keeps it where the job applies it (after the new-unit filter)
+# instead of pushing it down to the scan and hashing every row.
+_blake2b_hex = pandas_udf(_blake2b_series, StringType()).asNondeterministic()
+
+
 def id_text(id_col: Column | str) -> Column:
     """Plain decimal text of an id, ``MISSING`` for NULL."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col

@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import hash_hex, hex_to_decimal
 from ..settings import SplitSettings
+from ..sources.workspace import materialize
 
 KEY = "strata_key"
 HEX = "split_hash_hex"
 
 
-def allocate_quotas(df: DataFrame, share: float, key: str = KEY) -> DataFrame:
+def allocate_quotas(df: DataFrame, share: float, key: str = KEY, counts: DataFrame | None = None) -> DataFrame:
     """One row per stratum with its size and control quota ``k``.
 
     The stratum table is an aggregate, one row per stratum; the remainder
-    ranking runs over that table, never over units.
+    ranking runs over that table, never over units.  ``counts`` (strata_key,
+    n) may be passed when the sizes are already known.
     """
     p = F.lit(float(share)).cast("double")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    if counts is None:
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     whole = Window.partitionBy()
     tf = F.col("n").cast("double") * p
     with_floor = counts.withColumns({"target_float": tf, "target_floor": F.floor(tf).cast("bigint")})
@@ -50,24 +53,25 @@ def with_split_hash(df: DataFrame, settings: SplitSettings = SplitSettings(), id
 
 def rank_within_stratum(
     hashed: DataFrame,
-    quotas: DataFrame,
+    share: float,
     key: str = KEY,
     id_col: str = "subs_id",
     prefix_digits: int = 2,
 ) -> DataFrame:
-    """Exact rank by (hash, id) inside each stratum, and the group it gives.
+    """Exact rank by (hash, id) inside each stratum, the stratum's quota, and the group.
 
     Strata are cut into 16**prefix_digits blocks by the hash's leading hex
     digits; hex order is the hash order, so each block is contiguous.  Block
-    sizes give offsets, and a window inside each block gives the exact rank.
-    A stratum holding most of the population is spread over that many tasks.
+    sizes give both the stratum sizes for the quotas and each block's offset,
+    and a window inside each block gives the exact rank.  A stratum holding
+    most of the population is spread over that many tasks.
     """
     keyed = hashed.withColumn("_sub", F.substring(HEX, 1, prefix_digits))
+    sizes = keyed.groupBy(key, "_sub").agg(F.count(F.lit(1)).alias("_c"))
+    quotas = allocate_quotas(hashed, share, key, counts=sizes.groupBy(key).agg(F.sum("_c").alias("n")))
     before = Window.partitionBy(key).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        keyed.groupBy(key, "_sub")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+        sizes.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
         .join(quotas.select(key, "k"), key)
         .drop("_c")
     )
@@ -89,13 +93,17 @@ def stratified_assign(
     settings: SplitSettings = SplitSettings(),
     id_col: str = "subs_id",
     key: str = KEY,
+    stage: bool = True,
 ) -> DataFrame:
     """Split ``df`` (one row per unit, with ``strata_key``) into control and test.
 
     Adds ``split_hash``, ``split_hash_hex``, ``stratum_rank``, ``k``,
     ``experiment_group`` and ``is_control``.  Row order and partitioning never
-    change the result.
+    change the result.  With ``stage`` the hashed units are written once to
+    the checkpoint folder, so the upstream plan and the hash run once although
+    the ranking reads the units twice.
     """
     hashed = with_split_hash(df, settings, id_col)
-    quotas = allocate_quotas(df, settings.control_share, key)
-    return rank_within_stratum(hashed, quotas, key, id_col)
+    if stage:
+        hashed = materialize(hashed, "hashed-units")
+    return rank_within_stratum(hashed, settings.control_share, key, id_col)
