@@ -87,6 +87,8 @@ def assign_month(spark: SparkSession, tables_dir: str, month, ledger: DataFrame,
     """Current assignment of the month's slice: history from other months, new rows split."""
     s = common.report_slice(spark, tables_dir, month, ledger, history_rule="other_months")
     s = common.with_strata_key(common.with_behavior_buckets(s, settings.revenue_source), settings.strata)
+    # the slice feeds both the newcomer split and the merge: build it once
+    s = workspace.materialize(s, "slice")
     new = allocation.stratified_assign(history.new_units(s), settings)
     merged = history.merge_existing_and_new(s, new)
     is_new = F.col("source") == F.lit("new")
