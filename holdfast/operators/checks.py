@@ -192,17 +192,45 @@ def sample_per_group(
 ) -> DataFrame:
     """At most ``cap`` non-missing values per feature and group.
 
-    Rows are chosen by the smallest salted hash of (id, feature), a fixed
-    function of the id and the feature, so reruns keep the same rows whatever
-    the row order or partitioning.  ``row_number() <= cap`` plans as a partial
-    window group limit, so each task keeps at most ``cap`` rows per group
-    before the shuffle.
+    The rows kept are those with the ``cap`` smallest salted hashes of
+    (id, feature): a fixed function of the id and the feature, so reruns keep
+    the same rows whatever the row order or partitioning.  Groups within the
+    cap keep every row without ranking.  Larger groups are first cut by a hash
+    threshold set a few standard deviations above the cap (hashes are uniform),
+    checked to leave at least ``cap`` rows and widened to all rows otherwise,
+    so the final ranking sees about ``cap`` rows per group, never the group.
     """
     long = long_values(df, features, [id_col, GROUP]).where(F.col("value").isNotNull())
     long = long.where(F.col(GROUP).isin(CONTROL, TEST))
     key = hash_hex(F.concat_ws("#", F.col(id_col).cast("string"), F.col("feature")), salt, "md5")
-    w = Window.partitionBy("feature", GROUP).orderBy(key, F.col(id_col))
-    picked = long.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+    # leading 13 hex digits as a uniform fraction in [0, 1)
+    frac = F.conv(F.substring(key, 1, 13), 16, 10).cast("double") / float(16**13)
+    keyed = long.withColumns({"_key": key, "_frac": frac})
+    sizes = {(r["feature"], r[GROUP]): r["n"] for r in keyed.groupBy("feature", GROUP).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def threshold(n: int) -> float:
+        return 1.0 if n <= cap else min(1.0, (cap + 6.0 * cap**0.5 + 10.0) / n)
+
+    limits = {k: threshold(n) for k, n in sizes.items()}
+
+    def limit_expr(lims):
+        expr = F.lit(1.0)
+        for (f, g), t in lims.items():
+            expr = F.when((F.col("feature") == f) & (F.col(GROUP) == g), F.lit(t)).otherwise(expr)
+        return expr
+
+    if any(t < 1.0 for t in limits.values()):
+        kept = keyed.where(F.col("_frac") < limit_expr(limits)).groupBy("feature", GROUP).count().collect()
+        kept_n = {(r["feature"], r[GROUP]): r["count"] for r in kept}
+        limits = {k: (t if kept_n.get(k, 0) >= cap else 1.0) for k, t in limits.items()}
+    small = [k for k, n in sizes.items() if n <= cap]
+    is_small = F.lit(False)
+    for f, g in small:
+        is_small = is_small | ((F.col("feature") == f) & (F.col(GROUP) == g))
+    candidates = keyed.where(F.col("_frac") < limit_expr(limits))
+    w = Window.partitionBy("feature", GROUP).orderBy("_key", id_col)
+    ranked = candidates.where(~is_small).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn")
+    picked = candidates.where(is_small).unionByName(ranked)
     return picked.select("feature", GROUP, F.col(id_col).alias("subs_id"), "value")
 
 

@@ -249,3 +249,21 @@ def test_ks_statistic_same_on_both_paths(spark, monkeypatch):
 
         d = max(abs(bisect.bisect_right(c, x) / len(c) - bisect.bisect_right(t, x) / len(t)) for x in pts)
         assert one[f] == pytest.approx(d)
+
+
+def test_sample_per_group_keeps_smallest_hashes(spark):
+    import hashlib
+
+    from holdfast.operators.checks import sample_per_group
+
+    rows = [(i, "control" if i % 5 == 0 else "test", float(i % 97), None if i % 11 == 0 else float(i)) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "subs_id bigint, experiment_group string, a double, b double")
+    got = sample_per_group(df, ["a", "b"], cap=150).collect()
+    picked = {(r.feature, r.experiment_group): set() for r in got}
+    for r in got:
+        picked[(r.feature, r.experiment_group)].add(r.subs_id)
+    for feat, col in (("a", 2), ("b", 3)):
+        for grp in ("control", "test"):
+            ids = [r[0] for r in rows if r[1] == grp and r[col] is not None]
+            want = sorted(ids, key=lambda i: (hashlib.md5(f"{i}#{feat}|ks_sample".encode()).hexdigest()[:16], i))[:150]
+            assert picked[(feat, grp)] == set(want)
