@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stri
 
 from ..functions.hashing import hash_hex
 from ..functions.stats import ks_p_value_column, srm_p_value_udf
-from .ordering import running_totals
+from .ordering import exact_quantiles, running_totals
 
 CONTROL, TEST = "control", "test"
 GROUP = "experiment_group"
@@ -79,12 +79,12 @@ def srm_check(df: DataFrame, share: float, group_col: str = GROUP) -> DataFrame:
 
 def arm_summary(df: DataFrame, features: Sequence[str], group_col: str = GROUP) -> DataFrame:
     """Per (feature, group present): non-missing count, mean and exact median."""
-    long = long_values(df, features, [group_col])
-    return long.groupBy("feature", F.col(group_col).alias("experiment_group")).agg(
-        F.count("value").cast("bigint").alias("n"),
-        F.avg("value").alias("mean"),
-        F.percentile("value", 0.5).alias("median"),
+    long = long_values(df, features, [group_col]).withColumnRenamed(group_col, "experiment_group")
+    stats = long.groupBy("feature", "experiment_group").agg(
+        F.count("value").cast("bigint").alias("n"), F.avg("value").alias("mean")
     )
+    medians = exact_quantiles(long, ["feature", "experiment_group"], "value", {"median": 0.5})
+    return stats.join(medians, ["feature", "experiment_group"], "left").select("feature", "experiment_group", "n", "mean", "median")
 
 
 def _two_arm_summary(long: DataFrame) -> DataFrame:
@@ -93,14 +93,19 @@ def _two_arm_summary(long: DataFrame) -> DataFrame:
     def side(label: str, c: Column) -> Column:
         return F.when(g == label, c)
 
-    return long.groupBy("feature").agg(
+    stats = long.groupBy("feature").agg(
         F.count(side(CONTROL, F.col("value"))).cast("bigint").alias("control_n"),
         F.count(side(TEST, F.col("value"))).cast("bigint").alias("test_n"),
         F.avg(side(CONTROL, F.col("value"))).alias("control_mean"),
         F.avg(side(TEST, F.col("value"))).alias("test_mean"),
-        F.percentile(side(CONTROL, F.col("value")), 0.5).alias("control_median"),
-        F.percentile(side(TEST, F.col("value")), 0.5).alias("test_median"),
     )
+    arms = long.where(g.isin(CONTROL, TEST))
+    med = exact_quantiles(arms, ["feature", GROUP], "value", {"median": 0.5})
+    wide = med.groupBy("feature").agg(
+        F.max(F.when(F.col(GROUP) == CONTROL, F.col("median"))).alias("control_median"),
+        F.max(F.when(F.col(GROUP) == TEST, F.col("median"))).alias("test_median"),
+    )
+    return stats.join(wide, "feature", "left")
 
 
 # ---------------------------------------------------------------- KS

@@ -19,6 +19,7 @@ rows, a bound fixed by the parameters.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,3 +137,55 @@ def exact_rank(
         extra_stats=extra_stats, max_rows_per_task=max_rows_per_task,
     )
     return out.withColumnRenamed(f"{rank_col}_cum", rank_col), stats
+
+
+def exact_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    value_col: str,
+    probs: Mapping[str, float],
+    max_rows_per_task: int | None = None,
+) -> DataFrame:
+    """Exact quantiles with linear interpolation, per group of ``keys``.
+
+    Values are counted per (group, value), so a repeated value is one row;
+    running counts in value order (range blocks when a group is large) give
+    each distinct value its rank interval, and the two order statistics
+    around ``q * (n - 1)`` are picked by a join with a small table of target
+    ranks.  No task holds a whole group's values, unlike a percentile buffer.
+    Returns one row per group present: the key columns and one column per
+    named probability.  The number of groups must be small (features x arms).
+    """
+    spark = long.sparkSession
+    keys = list(keys)
+    grp = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
+    values = long.where(F.col(value_col).isNotNull()).withColumn("_grp", grp)
+    counts = values.groupBy("_grp", *keys, F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    cum, stats = running_totals(
+        counts, "_v", "_v", {"_n": F.col("_c")}, group_col="_grp", extra_stats={"_total": F.sum("_c")},
+        max_rows_per_task=max_rows_per_task,
+    )
+    targets = []
+    for g, row in stats.items():
+        total = int(row["_total"] or 0)
+        if total == 0:
+            continue
+        for name, q in probs.items():
+            pos = q * (total - 1)
+            lo = int(math.floor(pos))
+            hi = int(math.ceil(pos))
+            targets.append((g, name, lo + 1, "lo", pos - lo))
+            targets.append((g, name, hi + 1, "hi", pos - lo))
+    if not targets:
+        return spark.createDataFrame([], ", ".join([f"`{k}` string" for k in keys] + [f"`{n}` double" for n in probs]))
+    wanted = spark.createDataFrame(targets, "_grp string, _name string, _rank bigint, _side string, _frac double")
+    hit = cum.join(F.broadcast(wanted), "_grp").where(
+        (F.col("_n_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_n_cum"))
+    )
+    sides = hit.groupBy("_grp", *keys, "_name").agg(
+        F.max(F.when(F.col("_side") == "lo", F.col("_v").cast("double"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_v").cast("double"))).alias("_hi"),
+        F.max("_frac").alias("_f"),
+    )
+    interpolated = sides.withColumn("_q", F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
+    return interpolated.groupBy(*keys).pivot("_name", list(probs)).agg(F.first("_q"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, TimestampType
 
+from .ordering import exact_quantiles
 from ..settings import DATE_COLUMNS, HEAVY_TAILED_COLUMNS, IDENTIFIER_COLUMNS, SENSITIVE_COLUMNS, ProfileSettings
 
 MISSING = "MISSING"
@@ -111,15 +112,19 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], approx: bool = False,
         return _empty(df, "feature string, pct_zero double, mean double, std double, p01 double, p50 double, p99 double, min double, max double, skew double, kurtosis double")
     long = long_numeric(df, columns)
     v = F.col("value")
-    qs = [0.01, 0.5, 0.99]
-    pct = F.percentile_approx(v, qs, accuracy) if approx else F.percentile(v, qs)
+    qs = {"_p01": 0.01, "_p50": 0.5, "_p99": 0.99}
+    if approx:
+        quant = long.groupBy("feature").agg(F.percentile_approx(v, list(qs.values()), accuracy).alias("_q")).select(
+            "feature", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(qs)]
+        )
+    else:
+        quant = exact_quantiles(long, ["feature"], "value", qs)
     agg = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(v).alias("_n"),
         F.count_if(v == 0).alias("_zeros"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
-        pct.alias("_q"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.skewness(v).alias("_g1"),
@@ -134,14 +139,14 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], approx: bool = False,
     kurt = F.when(F.col("_n") <= 3, F.lit(None)).when(constant, F.lit(0.0)).otherwise(
         ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3))
     )
-    return agg.select(
+    return agg.join(quant, "feature", "left").select(
         "feature",
         (F.col("_zeros") * 100.0 / F.col("_rows")).alias("pct_zero"),
         "mean",
         "std",
-        F.col("_q")[0].cast("double").alias("p01"),
-        F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p99"),
+        F.col("_p01").alias("p01"),
+        F.col("_p50").alias("p50"),
+        F.col("_p99").alias("p99"),
         "min",
         "max",
         skew.cast("double").alias("skew"),
@@ -159,15 +164,13 @@ def outlier_stats(df: DataFrame, columns: Sequence[str], min_values: int = 20) -
         return _empty(df, "feature string, iqr_outlier_pct double, z_outlier_pct double")
     long = long_numeric(df, columns).where(F.col("value").isNotNull())
     v = F.col("value")
-    fences = long.groupBy("feature").agg(
+    moments = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile(v, [0.25, 0.75]).alias("_q"),
         F.avg(v).alias("_mean"),
         F.stddev_pop(v).alias("_sd"),
     )
-    fences = fences.select(
-        "feature", "_n", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"), "_mean", "_sd"
-    ).withColumn("_iqr", F.col("_q3") - F.col("_q1"))
+    quartiles = exact_quantiles(long, ["feature"], "value", {"_q1": 0.25, "_q3": 0.75})
+    fences = moments.join(quartiles, "feature").withColumn("_iqr", F.col("_q3") - F.col("_q1"))
     all_features = long.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
     joined = long.join(F.broadcast(fences), "feature")
     out = F.when(F.col("_iqr") > 0, (v < F.col("_q1") - 1.5 * F.col("_iqr")) | (v > F.col("_q3") + 1.5 * F.col("_iqr")))
@@ -234,9 +237,7 @@ def top_levels(df: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:
 def clipped_histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Equal-width bins over [p01, p99] after clipping; every bin listed, empty ones too."""
     long = long_numeric(df, columns).where(F.col("value").isNotNull())
-    bounds = long.groupBy("feature").agg(F.percentile("value", [0.01, 0.99]).alias("_q")).select(
-        "feature", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi")
-    )
+    bounds = exact_quantiles(long, ["feature"], "value", {"lo": 0.01, "hi": 0.99})
     v = F.least(F.greatest(F.col("value"), F.col("lo")), F.col("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
@@ -271,9 +272,8 @@ def describe_all(df: DataFrame) -> DataFrame:
                 F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("std"),
                 F.min(v).alias("min"),
-                F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
                 F.max(v).alias("max"),
-            ).select(
+            ).join(exact_quantiles(long, ["feature"], "value", {"_p25": 0.25, "_p50": 0.5, "_p75": 0.75}), "feature", "left").select(
                 "feature",
                 "count",
                 F.lit(None).cast("bigint").alias("unique"),
@@ -282,9 +282,9 @@ def describe_all(df: DataFrame) -> DataFrame:
                 "mean",
                 "std",
                 "min",
-                F.col("_q")[0].alias("p25"),
-                F.col("_q")[1].alias("p50"),
-                F.col("_q")[2].alias("p75"),
+                F.col("_p25").alias("p25"),
+                F.col("_p50").alias("p50"),
+                F.col("_p75").alias("p75"),
                 "max",
             )
         )

@@ -267,3 +267,27 @@ def test_sample_per_group_keeps_smallest_hashes(spark):
             ids = [r[0] for r in rows if r[1] == grp and r[col] is not None]
             want = sorted(ids, key=lambda i: (hashlib.md5(f"{i}#{feat}|ks_sample".encode()).hexdigest()[:16], i))[:150]
             assert picked[(feat, grp)] == set(want)
+
+
+def test_exact_quantiles_match_numpy(spark, monkeypatch):
+    import numpy as np
+
+    from holdfast.operators import ordering
+
+    rnd = np.random.default_rng(3)
+    rows = []
+    for f in ("x", "y"):
+        for g in ("control", "test"):
+            vals = np.round(rnd.lognormal(2, 1, size=700), 1) if f == "x" else rnd.integers(0, 4, size=300).astype(float)
+            rows += [(f, g, float(v)) for v in vals]
+    rows += [("x", "control", None)]
+    df = spark.createDataFrame(rows, "feature string, experiment_group string, value double")
+    probs = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p99": 0.99}
+    for limit in (None, 20):
+        if limit:
+            monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", limit)
+        got = {(r.feature, r.experiment_group): r for r in ordering.exact_quantiles(df, ["feature", "experiment_group"], "value", probs).collect()}
+        for (f, g), r in got.items():
+            vals = np.array([v for ff, gg, v in rows if ff == f and gg == g and v is not None])
+            for name, q in probs.items():
+                assert r[name] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
