@@ -77,15 +77,17 @@ def segment_balance(df: DataFrame, columns: Sequence[str], group_col: str = GROU
     counts = long.groupBy("feature", "level").agg(
         F.count_if(F.col("_g") == CONTROL).alias("_c"), F.count_if(F.col("_g") == TEST).alias("_t")
     )
-    per_feature = Window.partitionBy("feature")
-    c_tot, t_tot = F.sum("_c").over(per_feature), F.sum("_t").over(per_feature)
-    shares = counts.withColumns(
+    # per-feature totals and the largest gap come from aggregates joined back
+    # (one row per feature), not from windows over every level of a column
+    totals = counts.groupBy("feature").agg(F.sum("_c").alias("_ct"), F.sum("_t").alias("_tt"))
+    shares = counts.join(F.broadcast(totals), "feature").withColumns(
         {
-            "control_pct": F.when(c_tot > 0, F.col("_c") * 100.0 / c_tot).otherwise(F.lit(0.0)),
-            "test_pct": F.when(t_tot > 0, F.col("_t") * 100.0 / t_tot).otherwise(F.lit(0.0)),
+            "control_pct": F.when(F.col("_ct") > 0, F.col("_c") * 100.0 / F.col("_ct")).otherwise(F.lit(0.0)),
+            "test_pct": F.when(F.col("_tt") > 0, F.col("_t") * 100.0 / F.col("_tt")).otherwise(F.lit(0.0)),
         }
     ).withColumn("gap", F.abs(F.col("control_pct") - F.col("test_pct")))
-    return shares.withColumn("max_gap", F.max("gap").over(per_feature)).select(
+    widest = shares.groupBy("feature").agg(F.max("gap").alias("max_gap"))
+    return shares.join(F.broadcast(widest), "feature").select(
         "feature", "level", "control_pct", "test_pct", "gap", "max_gap"
     )
 

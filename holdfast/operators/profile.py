@@ -226,12 +226,14 @@ def top_levels(df: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:
     prepared = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in columns])
     long = prepared.unpivot([], list(columns), "feature", "level")
     counts = long.groupBy("feature", "level").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    per = Window.partitionBy("feature")
-    w = per.orderBy(F.col("count").desc(), F.col("level").asc())
-    ranked = counts.withColumns(
-        {"rank": F.row_number().over(w).cast("int"), "share": F.col("count") / F.sum("count").over(per)}
+    totals = counts.groupBy("feature").agg(F.sum("count").alias("_total"))
+    # row_number alone in its window, filtered by rank: planned as a partial
+    # group limit, so each task forwards at most n levels per column
+    w = Window.partitionBy("feature").orderBy(F.col("count").desc(), F.col("level").asc())
+    top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return top.join(F.broadcast(totals), "feature").select(
+        "feature", "rank", "level", "count", (F.col("count") / F.col("_total")).alias("share")
     )
-    return ranked.where(F.col("rank") <= n).select("feature", "rank", "level", "count", "share")
 
 
 def clipped_histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:

@@ -291,3 +291,14 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch):
             vals = np.array([v for ff, gg, v in rows if ff == f and gg == g and v is not None])
             for name, q in probs.items():
                 assert r[name] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
+
+
+def test_segment_balance_shares(spark):
+    from holdfast.operators.balance import segment_balance
+
+    rows = [("control", "N"), ("control", "S"), ("test", "N"), ("test", "N"), ("test", None), ("test", "S"), ("other", "N")]
+    df = spark.createDataFrame(rows, "experiment_group string, region string")
+    got = {r.level: r for r in segment_balance(df, ["region"]).collect()}
+    assert got["N"].control_pct == pytest.approx(50.0) and got["N"].test_pct == pytest.approx(50.0)
+    assert got["MISSING"].control_pct == 0.0 and got["MISSING"].test_pct == pytest.approx(25.0)
+    assert all(r.max_gap == pytest.approx(25.0) for r in got.values())

@@ -56,3 +56,12 @@ def test_design_counts_finest_grain_once(spark, small_dir):
     lines = _plan(design.compare_designs_from(pop))
     scans = [l for l in lines if "Scan" in l]
     assert len(scans) == 1
+
+
+def test_top_levels_limit_before_shuffle(spark, small_dir):
+    from holdfast.operators.profile import top_levels
+    from holdfast.plans.profiling import population
+
+    pop = population(spark, small_dir)
+    text = "\n".join(_plan(top_levels(pop, ["price_plan_label", "region"], 5)))
+    assert "WindowGroupLimit" in text and "Partial" in text
