@@ -31,6 +31,7 @@ from ..sources.tables import (
     nan_to_null,
     read_table,
     require_columns,
+    table_path,
 )
 
 # The month the bundled example data is reported for.
@@ -49,8 +50,8 @@ def snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_table(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger rows shipped with the source tables, in ledger column order."""
-    return ledger_io.conform(read_table(spark, root, HOLDOUT_LEDGER))
+    """The ledger rows shipped with the source tables, typed; empty when there is none yet."""
+    return ledger_io.read_ledger(spark, table_path(root, HOLDOUT_LEDGER))
 
 
 def eligible_ids(spark: SparkSession, root: str, month: ReportMonth, rules: EligibilityRules = EligibilityRules()) -> DataFrame:

@@ -99,3 +99,12 @@ def test_report_folder(spark, small_dir):
     assert status.status in ("ok", "warning")
     for name in ("srm", "ks_checks", "run_summary", "batch_audit", "ledger_audit", "group_summary", "top_strata", "top_ks_signals"):
         assert spark.read.option("header", True).csv(f"{result.report_dir}/{name}.csv").columns
+
+
+def test_slice_with_absent_ledger_has_no_history(spark, small_dir):
+    from holdfast.plans import assignment
+
+    missing = tempfile.mkdtemp(prefix="holdfast-empty-") + "/no-ledger"
+    s = assignment.report_slice(spark, small_dir, "2026-02", ledger=ledger_io.read_ledger(spark, missing))
+    assert s.count() > 0
+    assert s.where(F.col("existing_experiment_group").isNotNull()).count() == 0
