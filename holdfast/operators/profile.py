@@ -100,20 +100,29 @@ def missing_report(df: DataFrame) -> DataFrame:
     )
 
 
-def numeric_profile(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 100000) -> DataFrame:
+def numeric_profile(
+    df: DataFrame,
+    columns: Sequence[str],
+    approx: bool = False,
+    accuracy: int = 100000,
+    quantiles: DataFrame | None = None,
+) -> DataFrame:
     """Distribution summary per numeric column, with bias-corrected skew and excess kurtosis.
 
     Quantiles interpolate linearly between order statistics (exact), or use
     ``percentile_approx`` when ``approx``.  Spark's ``skewness`` and
     ``kurtosis`` are the population moments g1 and g2; they are corrected
-    for sample size as spreadsheet SKEW and KURT are.
+    for sample size as spreadsheet SKEW and KURT are.  ``quantiles`` (feature,
+    _p01, _p50, _p99) may be passed when already computed.
     """
     if not columns:
         return _empty(df, "feature string, pct_zero double, mean double, std double, p01 double, p50 double, p99 double, min double, max double, skew double, kurtosis double")
     long = long_numeric(df, columns)
     v = F.col("value")
     qs = {"_p01": 0.01, "_p50": 0.5, "_p99": 0.99}
-    if approx:
+    if quantiles is not None:
+        quant = quantiles.select("feature", *qs)
+    elif approx:
         quant = long.groupBy("feature").agg(F.percentile_approx(v, list(qs.values()), accuracy).alias("_q")).select(
             "feature", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(qs)]
         )
@@ -154,11 +163,14 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], approx: bool = False,
     )
 
 
-def outlier_stats(df: DataFrame, columns: Sequence[str], min_values: int = 20) -> DataFrame:
+def outlier_stats(
+    df: DataFrame, columns: Sequence[str], min_values: int = 20, quantiles: DataFrame | None = None
+) -> DataFrame:
     """Percent outside the 1.5 IQR fences and beyond 3 population standard deviations.
 
     Fences come from one aggregate per feature; they are joined back (a
-    broadcast of one row per feature) for the counting pass.
+    broadcast of one row per feature) for the counting pass.  ``quantiles``
+    (feature, _q1, _q3) may be passed when already computed.
     """
     if not columns:
         return _empty(df, "feature string, iqr_outlier_pct double, z_outlier_pct double")
@@ -169,7 +181,11 @@ def outlier_stats(df: DataFrame, columns: Sequence[str], min_values: int = 20) -
         F.avg(v).alias("_mean"),
         F.stddev_pop(v).alias("_sd"),
     )
-    quartiles = exact_quantiles(long, ["feature"], "value", {"_q1": 0.25, "_q3": 0.75})
+    quartiles = (
+        quantiles.select("feature", "_q1", "_q3")
+        if quantiles is not None
+        else exact_quantiles(long, ["feature"], "value", {"_q1": 0.25, "_q3": 0.75})
+    )
     fences = moments.join(quartiles, "feature").withColumn("_iqr", F.col("_q3") - F.col("_q1"))
     all_features = long.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
     joined = long.join(F.broadcast(fences), "feature")
@@ -196,6 +212,14 @@ def utc_date(df: DataFrame, c: str) -> Column:
     return F.to_date(F.col(c))
 
 
+PASSPORT_QUANTILES = {"_p01": 0.01, "_q1": 0.25, "_p50": 0.5, "_q3": 0.75, "_p99": 0.99}
+
+
+def numeric_quantiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The five quantiles the profile and the outlier fences use, in one computation."""
+    return exact_quantiles(long_numeric(df, columns), ["feature"], "value", PASSPORT_QUANTILES)
+
+
 def date_placeholder_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Share of 1970-01-01 placeholders and the date range per date column."""
     if not columns:

@@ -134,7 +134,11 @@ def passport_from(pop: DataFrame, settings: ProfileSettings = ProfileSettings())
     base = order.join(stats, "feature").withColumns(
         {"domain": profile.domain_expr(dates), "family": profile.family_expr(dates, numeric)}
     )
-    num = profile.numeric_profile(pop, numeric).join(profile.outlier_stats(pop, numeric), "feature")
+    # one exact-quantile pass feeds both the profile and the outlier fences
+    quant = workspace.materialize(profile.numeric_quantiles(pop, numeric).coalesce(1), "quantiles") if numeric else None
+    num = profile.numeric_profile(pop, numeric, quantiles=quant).join(
+        profile.outlier_stats(pop, numeric, quantiles=quant), "feature"
+    )
     dat = profile.date_placeholder_stats(pop, dates)
     text_cols = [c for c in categorical if c not in IDENTIFIER_COLUMNS]
     levels = profile.top_levels(pop, text_cols, settings.top_levels)

@@ -108,3 +108,16 @@ def test_slice_with_absent_ledger_has_no_history(spark, small_dir):
     s = assignment.report_slice(spark, small_dir, "2026-02", ledger=ledger_io.read_ledger(spark, missing))
     assert s.count() > 0
     assert s.where(F.col("existing_experiment_group").isNotNull()).count() == 0
+
+
+def test_passport_agrees_with_standalone_profiles(spark, odd_dir):
+    from holdfast.plans import profiling
+
+    passport = {r.feature: r for r in profiling.passport_from(profiling.population(spark, odd_dir)).collect()}
+    for r in profiling.numeric_profile(spark, odd_dir).collect():
+        p = passport[r.feature]
+        for f in ("pct_zero", "mean", "p01", "p50", "p99", "min", "max", "skew", "kurtosis"):
+            assert (p[f] is None and r[f] is None) or p[f] == pytest.approx(r[f], rel=1e-9, abs=1e-12), (r.feature, f)
+    for r in profiling.outlier_stats(spark, odd_dir).collect():
+        p = passport[r.feature]
+        assert p.iqr_outlier_pct == r.iqr_outlier_pct and p.z_outlier_pct == r.z_outlier_pct
