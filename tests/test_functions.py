@@ -302,3 +302,30 @@ def test_segment_balance_shares(spark):
     assert got["N"].control_pct == pytest.approx(50.0) and got["N"].test_pct == pytest.approx(50.0)
     assert got["MISSING"].control_pct == 0.0 and got["MISSING"].test_pct == pytest.approx(25.0)
     assert all(r.max_gap == pytest.approx(25.0) for r in got.values())
+
+
+def test_kolmogorov_tail_methods_agree():
+    from holdfast.functions.stats import _durbin_cdf, _pelz_good_cdf, _smirnov_sf
+
+    # Durbin's matrix is exact; the series and the doubled one-sided tail must match it where they are used
+    for n, x in [(500, 0.03), (1800, 0.02), (5000, 0.012), (20000, 0.006)]:
+        assert 1 - _pelz_good_cdf(n, x) == pytest.approx(1 - _durbin_cdf(n, x), abs=1e-6)
+    for n, x in [(300, 0.1), (1000, 0.05), (2000, 0.04)]:
+        assert n * x * x >= 2.2
+        assert 2 * _smirnov_sf(n, x) == pytest.approx(1 - _durbin_cdf(n, x), rel=1e-3, abs=1e-9)
+
+
+def test_quota_properties_on_random_cohorts(spark):
+    import random
+
+    for seed in (1, 2, 3):
+        rnd = random.Random(seed)
+        sizes = {f"S{i}": rnd.choice([1, 2, 3, 5, 7, 13, 40, 97, 250]) for i in range(rnd.randint(5, 40))}
+        share = rnd.choice([0.05, 0.1, 0.37])
+        rows = [(k,) for k, n in sizes.items() for _ in range(n)]
+        q = {r.strata_key: r for r in allocate_quotas(spark.createDataFrame(rows, "strata_key string"), share).collect()}
+        total = sum(sizes.values())
+        assert sum(r.k for r in q.values()) == round(total * share)
+        for k, n in sizes.items():
+            assert q[k].k in (math.floor(n * share), math.floor(n * share) + 1)
+            assert q[k].n == n
