@@ -14,17 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.history import control_members
+from ..sources.workspace import materialize
 
 AUDIENCE_SCHEMA = "campaign_id bigint, subs_id bigint, ctn string, channel string, added_at timestamp"
 
 
+def control_member_ids(ledger: DataFrame) -> DataFrame:
+    """Control member ids, staged once so micro-batches scan one id column, not the ledger."""
+    return materialize(control_members(ledger).select("subs_id"), "control-members")
+
+
 def suppressed_stream(spark: SparkSession, audience_dir: str, ledger: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming audience rows minus control members; NULL ids stay."""
     reader = spark.readStream.schema(AUDIENCE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     audience = reader.parquet(audience_dir)
-    members = control_members(ledger).select("subs_id")
+    members = control_member_ids(ledger)
     return audience.join(members, "subs_id", "left_anti").select("campaign_id", "subs_id", "ctn", "channel", "added_at")
 
 
@@ -74,7 +80,7 @@ def suppress_holdout_stream(spark, tables_dir: str, out_dir: str | None = None)
         .option("recursiveFileLookup", "true")
     )
     audience = reader.parquet(tables_dir)
-    members = control_members(ledger_table(spark, tables_dir)).select("subs_id")
+    members = control_member_ids(ledger_table(spark, tables_dir))
     stream = audience.join(members, "subs_id", "left_anti").select("campaign_id", "subs_id", "ctn", "channel", "added_at")
     query = (
         stream.writeStream.format("parquet")
