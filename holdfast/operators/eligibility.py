@@ -57,10 +57,12 @@ def with_operator(state: DataFrame, dictionary: DataFrame, rules: EligibilityRul
     at run time only when its filtered size allows.
     """
     d = dictionary.select(F.col("msisdn").alias("_msisdn"), F.col("operator").alias("_operator"))
-    joined = state.join(d, state["subs_msisdn"] == d["_msisdn"], "left")
-    return joined.withColumn("operator", F.coalesce(F.col("_operator"), F.lit(rules.default_operator))).drop(
-        "_msisdn", "_operator"
-    )
+    # rows without a number cannot match; they skip the shuffle instead of all
+    # hashing to one partition, and take the default like any unknown number
+    known = state.where(F.col("subs_msisdn").isNotNull())
+    unknown = state.where(F.col("subs_msisdn").isNull()).withColumn("_operator", F.lit(None).cast("string"))
+    joined = known.join(d, known["subs_msisdn"] == d["_msisdn"], "left").drop("_msisdn").unionByName(unknown)
+    return joined.withColumn("operator", F.coalesce(F.col("_operator"), F.lit(rules.default_operator))).drop("_operator")
 
 
 def operator_allowed(rules: EligibilityRules = EligibilityRules()) -> Column:

@@ -11,6 +11,7 @@ nor repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.history import control_members
@@ -31,7 +32,9 @@ def suppressed_stream(spark: SparkSession, audience_dir: str, ledger: DataFrame,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     audience = reader.parquet(audience_dir)
     members = control_member_ids(ledger)
-    return audience.join(members, "subs_id", "left_anti").select("campaign_id", "subs_id", "ctn", "channel", "added_at")
+    cols = ("campaign_id", "subs_id", "ctn", "channel", "added_at")
+    with_id = audience.where(F.col("subs_id").isNotNull()).join(members, "subs_id", "left_anti").select(*cols)
+    return with_id.unionByName(audience.where(F.col("subs_id").isNull()).select(*cols))
 
 
 def start_suppression(
@@ -81,7 +84,13 @@ def suppress_holdout_stream(spark, tables_dir: str, out_dir: str | None = None)
     )
     audience = reader.parquet(tables_dir)
     members = control_member_ids(ledger_table(spark, tables_dir))
-    stream = audience.join(members, "subs_id", "left_anti").select("campaign_id", "subs_id", "ctn", "channel", "added_at")
+    cols = ("campaign_id", "subs_id", "ctn", "channel", "added_at")
+    stream = (
+        audience.where(F.col("subs_id").isNotNull())
+        .join(members, "subs_id", "left_anti")
+        .select(*cols)
+        .unionByName(audience.where(F.col("subs_id").isNull()).select(*cols))
+    )
     query = (
         stream.writeStream.format("parquet")
         .outputMode("append")
