@@ -329,3 +329,31 @@ def test_quota_properties_on_random_cohorts(spark):
         for k, n in sizes.items():
             assert q[k].k in (math.floor(n * share), math.floor(n * share) + 1)
             assert q[k].n == n
+
+
+def test_null_join_keys_keep_their_rows(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from holdfast.operators.audits import suppress_holdout
+    from holdfast.operators.eligibility import with_operator
+    from holdfast.sources.ledger import LEDGER_SCHEMA
+
+    # made-up numbers and ids for the test
+    state = spark.createDataFrame(
+        [(1, "700"), (2, None), (3, None), (4, "701")], "subscription_id bigint, subs_msisdn string"
+    )
+    ops = spark.createDataFrame([("700", "lowcost")], "msisdn string, operator string")
+    got = {r.subscription_id: r.operator for r in with_operator(state, ops).collect()}
+    assert got == {1: "lowcost", 2: "home", 3: "home", 4: "home"}
+
+    ts = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    ledger = spark.createDataFrame(
+        [(10, dt.date(2026, 1, 1), dt.date(2026, 1, 1), "control", 1, Decimal(1), 0.1, "s", 1, ts)], LEDGER_SCHEMA
+    )
+    audience = spark.createDataFrame(
+        [(1, 10, "a", "sms", ts), (1, None, "b", "sms", ts), (1, None, "b", "sms", ts), (2, 11, "c", "push", ts)],
+        "campaign_id bigint, subs_id bigint, ctn string, channel string, added_at timestamp",
+    )
+    kept = sorted(((r.subs_id, r.ctn) for r in suppress_holdout(audience, ledger).collect()), key=repr)
+    assert kept == sorted([(None, "b"), (None, "b"), (11, "c")], key=repr)
