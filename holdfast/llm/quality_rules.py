@@ -89,13 +89,17 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def record(measured: DataFrame) -> DataFrame:
-    """Add ``failed_rules``: bit n is set when rule n of ``RULES`` fails."""
+    """Add ``failed_rules``: bit n is set when rule n of ``RULES`` fails.
+
+    The ledger leaves by way of explode, because Spark moves a filter on a
+    plain column into the measurements and would work them out again for it.
+    """
     failed = failures()
     bits = [F.when(failed[rule], F.lit(1 << n)).otherwise(F.lit(0)).cast("long") for n, rule in enumerate(RULES)]
     ledger = bits[0]
     for bit in bits[1:]:
         ledger = ledger.bitwiseOR(bit)
-    return measured.withColumn("failed_rules", ledger)
+    return measured.withColumn("failed_rules", F.explode(F.array(ledger)))
 
 
 def mask(rules: Sequence[str]) -> int:
