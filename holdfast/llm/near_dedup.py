@@ -12,6 +12,7 @@ Candidates first pass a test of their sizes and one-bit sketches, and then
 links are confirmed on the full sets.  Equal sets are one class throughout, and
 a candidate whose ends are already connected needs no confirmation, so a group
 of thousands of copies costs a few comparisons a document and never all pairs.
+Nodes that the links found so far connect are done and branch no further.
 
 Defined cases: texts without words have an empty set and are linked with
 nothing; texts shorter than a shingle are one shingle; ids are unique.
@@ -38,6 +39,8 @@ TREES = 12
 SMALL_NODE = 16
 #: Depth of the trees.  What still shares a large node there has met dozens of hubs on the way.
 LEVELS = 7
+#: The level at which links are first confirmed; nodes whose members they connect are not branched any further.
+CONNECT_AT = 2
 #: Of 64 one-bit tokens 8 differ on average at the threshold; 14 more are over five standard deviations.
 SKETCH_BITS = 22
 
@@ -113,7 +116,7 @@ def _pairs(members: DataFrame) -> DataFrame:
     """Candidates a > b: all pairs of small nodes, and members with the hubs in large ones."""
     partners = members.where((F.col("size") <= SMALL_NODE) | F.array_contains("hubs", F.col("doc_id")))
     small = F.col("a.size") <= SMALL_NODE
-    apart = F.when(small, F.col("a.doc_id") > F.col("b.doc_id")).otherwise(F.col("a.doc_id") != F.col("b.doc_id"))
+    apart = F.when(small, F.col("a.doc_id") > F.col("b.doc_id")).otherwise(F.lit(True)) & (F.col("a.component") != F.col("b.component"))
     met = members.alias("a").join(partners.alias("b"), (F.col("a.node") == F.col("b.node")) & apart & _alike("a", "b"))
     ends = F.col("a.doc_id"), F.col("b.doc_id")
     return met.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b"), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))).alias("gap"))
@@ -124,9 +127,9 @@ def _branch(members: DataFrame, described: DataFrame, level: int) -> DataFrame:
     choice = lambda n: F.pmod(F.xxhash64("node", F.lit(level), F.lit(n)), F.lit(TOKENS)).cast("int")
     second = (F.pmod(F.xxhash64("node", F.lit(level)), F.lit(3)) == 0)
     chosen = F.when(second, F.array(choice(1), choice(2))).otherwise(F.array(choice(1)))
-    large = members.where(F.col("size") > SMALL_NODE).select("node", "doc_id", "n", "sketch")
+    large = members.where(F.col("size") > SMALL_NODE).select("node", "doc_id", "component", "n", "sketch")
     dealt = large.join(described.select("doc_id", "tokens"), "doc_id").withColumn("at", F.explode(chosen))
-    return dealt.select(F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node"), "doc_id", "n", "sketch")
+    return dealt.select(F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node"), "doc_id", "component", "n", "sketch")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,29 +163,40 @@ def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return joined.where(ends[0] != ends[1]).select(*pairs.columns, F.greatest(*ends).alias("from"), F.least(*ends).alias("to"))
 
 
-def connected(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, component) of all documents that confirmed candidates connect.
+def confirm_links(pairs: DataFrame, docs: DataFrame, links: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Extend links, and the components that they make, until they connect what any confirmed candidate would.
 
     First every document is held against its closest candidate.  What is still
     unconnected is then tried once for each pair of components, and at last in full.
     """
+    pairs = materialize(_across(pairs, found), "open-candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "sets")
-    closest = pairs.groupBy("a").agg(F.min(F.struct("gap", "b"))["b"].alias("b"))
-    links = materialize(_confirmed(closest, sets), "links")
-    found = components(links)
-    for last in (False, True):
-        left = _across(pairs, found)
-        if not last:
-            left = left.groupBy("from", "to").agg(F.min(F.struct("gap", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        more = materialize(_confirmed(left.select("a", "b"), sets), "links")
+    candidates = pairs.select("a", "b", "gap")
+    for choice in ("closest", "components", "all"):
+        if choice == "closest":
+            tried = pairs.groupBy("a").agg(F.min(F.struct("gap", "b"))["b"].alias("b"))
+        elif choice == "components":
+            tried = _across(candidates, found).groupBy("from", "to").agg(F.min(F.struct("gap", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        else:
+            tried = _across(candidates, found).select("a", "b")
+        more = materialize(_confirmed(tried, sets), "links")
         if not more.isEmpty():
-            old = links, found, more
+            old = links, found
             links = materialize(links.union(more), "links")
             found = components(links)
             release(*old)
-    release(sets, links)
-    return found
+        release(more)
+    release(sets, pairs)
+    return links, found
+
+
+def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of large nodes that hold documents of different components, with those components."""
+    large = members.where(F.col("size") > SMALL_NODE).drop("component")
+    known = large.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = known.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return known.join(mixed, "node", "left_semi")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -192,14 +206,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = materialize(classes, "classes")
     one_each = materialize(described.join(classes, described["doc_id"] == classes["class_id"], "left_semi").drop("set_id"), "representatives")
     trees = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
-    rows = one_each.select("doc_id", "n", "sketch", trees).select(F.xxhash64("tree", "token").alias("node"), "doc_id", "n", "sketch")
-    candidates = []
+    rows = one_each.select("doc_id", F.col("doc_id").alias("component"), "n", "sketch", trees).select(F.xxhash64("tree", "token").alias("node"), "doc_id", "component", "n", "sketch")
+    spark, candidates = docs.sparkSession, []
+    links, found = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, component long")
     for level in range(1, LEVELS + 1):
         members = materialize(_members(rows), "nodes")
         candidates.append(materialize(_pairs(members).distinct(), "candidates"))
+        if level in (CONNECT_AT, LEVELS):  # later candidates join different components only
+            links, found = confirm_links(reduce(DataFrame.union, candidates).distinct(), docs, links, found)
+            release(*candidates)
+            candidates, members = [], materialize(_unconnected(members, found), "nodes")
         rows = _branch(members, one_each, level)
-    pairs = materialize(reduce(DataFrame.union, candidates).distinct(), "candidates")
-    found = connected(pairs, docs)
     of_class = classes.join(found, classes["class_id"] == found["node"], "left").select("set_id", F.coalesce("component", "class_id").alias("component_id"))
     return described.join(of_class, "set_id", "left").select(
         "doc_id",
