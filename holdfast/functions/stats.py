@@ -83,6 +83,10 @@ def ks_2samp_exact_p(n1: int, n2: int, d: float) -> float:
 # ---------------------------------------------------------------- one-sample two-sided KS
 
 
+#: Up to this many values the tail is exact; beyond, the large-sample law is within about 1e-6 of it.
+EXACT_TAIL_N = 20000
+
+
 def _smirnov_sf(n: int, d: float) -> float:
     """One-sided P(D+_n >= d), Birnbaum-Tingey sum in log space."""
     if d <= 0:
@@ -117,10 +121,9 @@ def _durbin_cdf(n: int, d: float) -> float:
     H[m - 1, :] -= powers[::-1]
     if 2 * h - 1 > 0:
         H[m - 1, 0] += (2 * h - 1) ** m
+    over_factorial = np.cumprod(1.0 / np.arange(1, m + 1))  # 1/1!, 1/2!, ... by recurrence
     for i in range(m):
-        for j in range(m):
-            if i - j + 1 > 0:
-                H[i, j] /= math.factorial(i - j + 1) if i - j + 1 < 170 else math.inf
+        H[i, : i + 1] *= over_factorial[i::-1]
     # H^n with exponent tracking to avoid overflow
     result = np.eye(m)
     r_exp = 0
@@ -152,40 +155,18 @@ def _durbin_cdf(n: int, d: float) -> float:
     return float(min(1.0, math.exp(log_p)))
 
 
-def _pelz_good_cdf(n: int, x: float) -> float:
-    """Pelz-Good asymptotic series for P(D_n <= x), for large n."""
+def _limit_sf(z: float) -> float:
+    """Survival of Kolmogorov's limiting distribution at z, by the series that converges fast there."""
+    if z < 1.0:
+        theta = sum(math.exp(-((2 * k - 1) * math.pi / z) ** 2 / 8) for k in range(1, 6))
+        return 1.0 - math.sqrt(2 * math.pi) / z * theta
+    return 2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * z) ** 2) for k in range(1, 8))
+
+
+def _large_sample_sf(n: int, x: float) -> float:
+    """P(D_n > x) for large n: the limiting law at a corrected point (Vrbik 2018), at a cost that doesn't depend on n."""
     z = math.sqrt(n) * x
-    z2 = z * z
-    pi2 = math.pi**2
-    qlog = -pi2 / 8 / z2
-    if qlog < -745:
-        return 0.0
-    q = math.exp(qlog)
-    k1a, k1b = -z2, pi2 / 4
-    k2a = 6 * z**6 + 2 * z**4
-    k2b = (2 * z**4 - 5 * z2) * pi2 / 4
-    k2c = math.pi**4 * (1 - 2 * z2) / 16
-    k3d = math.pi**6 * (5 - 30 * z2) / 64
-    k3c = math.pi**4 * (-60 * z2 + 212 * z**4) / 16
-    k3b = pi2 * (135 * z**4 - 96 * z**6) / 4
-    k3a = -30 * z**6 - 90 * z**8
-    K = np.zeros(4)
-    maxk = int(math.ceil(16 * z / math.pi))
-    for kk in range(maxk, 0, -1):
-        mm = 2 * kk - 1
-        m2, m4, m6 = mm**2, mm**4, mm**6
-        K *= q ** (8 * kk)
-        K += np.array([1.0, k1a + k1b * m2, k2a + k2b * m2 + k2c * m4, k3a + k3b * m2 + k3c * m4 + k3d * m6])
-    K *= q * math.sqrt(2 * math.pi)
-    K /= np.array([z, 6 * z**4, 72 * z**7, 6480 * z**10])
-    q2 = math.exp(-pi2 / 2 / z2)
-    ks = np.arange(maxk, 0, -1, dtype=np.float64)
-    qp = q2 ** (ks**2)
-    K[2] += np.sum(ks**2 * qp) * pi2 * math.sqrt(2 * math.pi) / (-36 * z**3)
-    s3 = math.sqrt(3) * z
-    K[3] += np.sum((s3 + math.pi * ks) * (s3 - math.pi * ks) * ks**2 * qp) * pi2 * math.sqrt(2 * math.pi) / (216 * z**6)
-    K /= np.power(float(n), np.arange(4) / 2.0)
-    return float(min(1.0, max(0.0, K.sum())))
+    return _limit_sf(z + 1 / (6 * math.sqrt(n)) + (z - 1) / (4 * n))
 
 
 def kolmogorov_sf(n: int, x: float) -> float:
@@ -203,18 +184,11 @@ def kolmogorov_sf(n: int, x: float) -> float:
             return 1.0
         log_cdf = math.lgamma(n + 1) - n * math.log(n) + n * math.log(2 * t - 1)
         return 1.0 - math.exp(log_cdf)
-    if t >= n - 1:
-        return min(1.0, 2 * (1.0 - x) ** n)
-    if x >= 0.5:
-        return min(1.0, 2 * _smirnov_sf(n, x))
-    nx2 = t * x
-    if nx2 >= 370.0:
-        return 0.0
-    if nx2 >= 2.2:
+    if n > EXACT_TAIL_N:
+        return min(1.0, max(0.0, _large_sample_sf(n, x)))
+    if x >= 0.5 or t * x >= 2.2:  # both one-sided events at once are out of reach or negligible
         return min(1.0, 2 * _smirnov_sf(n, x))
-    if 2 * (int(math.floor(t)) + 1) - 1 <= 400:
-        return min(1.0, max(0.0, 1.0 - _durbin_cdf(n, x)))
-    return min(1.0, max(0.0, 1.0 - _pelz_good_cdf(n, x)))
+    return min(1.0, max(0.0, 1.0 - _durbin_cdf(n, x)))
 
 
 def ks_2samp_p(n1: int, n2: int, d: float, exact_max_n: int = 10000) -> float:

@@ -41,11 +41,11 @@ def categorical_columns(df: DataFrame, id_col: str = "subs_id", dates: Sequence[
 
 
 def _missing_aware_text(df: DataFrame, c: str) -> Column:
-    """Value as text with NaN as NULL; dates and timestamps in ISO form."""
+    """Value as text with NaN as NULL and -0.0 as 0.0; dates and timestamps in ISO form."""
     dtype = df.schema[c].dataType
     col = F.col(c)
     if isinstance(dtype, (DoubleType, FloatType)):
-        col = F.when(F.isnan(col), F.lit(None)).otherwise(col)
+        col = F.when(F.isnan(col), F.lit(None)).when(col == 0, F.lit(0.0).cast(dtype)).otherwise(col)
     return col.cast("string")
 
 
@@ -266,9 +266,11 @@ def clipped_histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) ->
     bounds = exact_quantiles(long, ["feature"], "value", {"lo": 0.01, "hi": 0.99})
     v = F.least(F.greatest(F.col("value"), F.col("lo")), F.col("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((v - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
-    )
+    guess = F.least(F.floor((v - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
+    # division may round across an edge, so the guess is held against the edges as reported
+    edge = lambda n: F.col("lo") + n * width
+    exact = F.when(v < edge(guess - 1), guess - 1).when((guess < bins) & (v >= edge(guess)), guess + 1).otherwise(guess)
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(exact)
     counts = long.join(F.broadcast(bounds), "feature").groupBy("feature", b.alias("bin")).agg(
         F.count(F.lit(1)).cast("bigint").alias("count")
     )

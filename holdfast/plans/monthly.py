@@ -297,10 +297,10 @@ def suppress_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None =
     audience = read_table(spark, tables_dir, "campaign_audience")
     kept = audits.suppress_holdout(audience, common.ledger_table(spark, tables_dir))
     path = out_dir or workspace.new_work_dir(spark, "suppressed-audience")
-    # range partitioning on (campaign, subscriber) keeps each task to a few campaigns
-    # and splits a mass campaign over many tasks instead of one
+    # range partitioning on (campaign, subscriber, number) keeps each task to a few campaigns and splits
+    # a mass campaign over many tasks, also where all its rows came by number only
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept.repartitionByRange(n, "campaign_id", "subs_id").write.mode("errorifexists").partitionBy("campaign_id").parquet(path)
+    kept.repartitionByRange(n, "campaign_id", "subs_id", "ctn").write.mode("errorifexists").partitionBy("campaign_id").parquet(path)
     back = spark.read.schema(AUDIENCE_SCHEMA).parquet(path)
     return back.select("campaign_id", "subs_id", "ctn", "channel", "added_at")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.history import control_members
+from ..sources.tables import table_path
 from ..sources.workspace import materialize
 
 AUDIENCE_SCHEMA = "campaign_id bigint, subs_id bigint, ctn string, channel string, added_at timestamp"
@@ -25,11 +26,19 @@ def control_member_ids(ledger: DataFrame) -> DataFrame:
     return materialize(control_members(ledger).select("subs_id"), "control-members")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
+
+
 def suppressed_stream(spark: SparkSession, audience_dir: str, ledger: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming audience rows minus control members; NULL ids stay."""
     reader = spark.readStream.schema(AUDIENCE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, audience_dir):  # a stream reads folders: pick the one file out of its own
+        folder, _, name = audience_dir.rpartition("/")
+        reader, audience_dir = reader.option("pathGlobFilter", name).option("recursiveFileLookup", "true"), folder
     audience = reader.parquet(audience_dir)
     members = control_member_ids(ledger)
     cols = ("campaign_id", "subs_id", "ctn", "channel", "added_at")
@@ -68,37 +77,12 @@ def drain(spark: SparkSession, audience_dir: str, ledger: DataFrame, output_dir:
 
 
 def suppress_holdout_stream(spark, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the audience table through suppression into an output table and return that table.
+    """Stream the audience table, a file or a folder of part files, through suppression into an output table and return that.
 
-    The audience files are the table's Parquet file(s) under ``tables_dir``;
-    the ledger is read once as a static table.
+    The ledger is read once as a static table.
     """
     from ..plans.common import ledger_table
     from ..sources import workspace
 
     root = out_dir or workspace.new_work_dir(spark, "suppression-stream")
-    reader = (
-        spark.readStream.schema(AUDIENCE_SCHEMA)
-        .option("pathGlobFilter", "campaign_audience.parquet")
-        .option("recursiveFileLookup", "true")
-    )
-    audience = reader.parquet(tables_dir)
-    members = control_member_ids(ledger_table(spark, tables_dir))
-    cols = ("campaign_id", "subs_id", "ctn", "channel", "added_at")
-    stream = (
-        audience.where(F.col("subs_id").isNotNull())
-        .join(members, "subs_id", "left_anti")
-        .select(*cols)
-        .unionByName(audience.where(F.col("subs_id").isNull()).select(*cols))
-    )
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/output")
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_output(spark, f"{root}/output")
+    return drain(spark, table_path(tables_dir, "campaign_audience"), ledger_table(spark, tables_dir), f"{root}/output", f"{root}/checkpoint")

@@ -305,14 +305,33 @@ def test_segment_balance_shares(spark):
 
 
 def test_kolmogorov_tail_methods_agree():
-    from holdfast.functions.stats import _durbin_cdf, _pelz_good_cdf, _smirnov_sf
+    from holdfast.functions.stats import _durbin_cdf, _large_sample_sf, _smirnov_sf, kolmogorov_sf
 
-    # Durbin's matrix is exact; the series and the doubled one-sided tail must match it where they are used
-    for n, x in [(500, 0.03), (1800, 0.02), (5000, 0.012), (20000, 0.006)]:
-        assert 1 - _pelz_good_cdf(n, x) == pytest.approx(1 - _durbin_cdf(n, x), abs=1e-6)
+    # Durbin's matrix is exact; the large-sample law and the doubled one-sided tail must match it where they are used
+    for n, x in [(20000, 0.004), (20000, 0.006), (20000, 0.009), (30000, 0.005)]:
+        assert _large_sample_sf(n, x) == pytest.approx(1 - _durbin_cdf(n, x), abs=2e-6)
     for n, x in [(300, 0.1), (1000, 0.05), (2000, 0.04)]:
         assert n * x * x >= 2.2
         assert 2 * _smirnov_sf(n, x) == pytest.approx(1 - _durbin_cdf(n, x), rel=1e-3, abs=1e-9)
+    assert kolmogorov_sf(10**15, 1.36 / 10**7.5) == pytest.approx(0.0495, abs=1e-4)
+
+
+def test_zero_and_minus_zero_are_one_value(spark):
+    from holdfast.operators.profile import missing_report
+
+    row = missing_report(spark.createDataFrame([(0.0,), (-0.0,), (None,)], "x double")).first()
+    assert row.unique_values == 1 and row.is_constant
+
+
+def test_histogram_bins_follow_their_own_edges(spark):
+    from holdfast.operators.profile import clipped_histogram
+
+    values = [i * 1.1 for i in range(51)]
+    bins = clipped_histogram(spark.createDataFrame([(v,) for v in values], "x double"), ["x"]).orderBy("bin").collect()
+    low, high = bins[0].lower, bins[-1].upper
+    clipped = [min(max(v, low), high) for v in values]
+    for b in bins:
+        assert b["count"] == sum(b.lower <= v and (v < b.upper or b is bins[-1]) for v in clipped)
 
 
 def test_quota_properties_on_random_cohorts(spark):
