@@ -108,9 +108,10 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, float]
     for bucket, texts in found:
         frequency[bucket + 1] = texts
     idf = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 0.1
-    shares = labelled.sparkSession.createDataFrame([(lang, i, PER_LANGUAGE / n) for i, (lang, n) in enumerate(sorted(sizes.items()))], "lang string, kind int, share double")
+    kind = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
+    share = F.get(F.array(*[F.lit(PER_LANGUAGE / sizes[lang]) for lang in languages]), kind)
     order = F.xxhash64("doc_id", F.lit("language sample")).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
-    sample = labelled.withColumn("draw", order).join(shares, "lang").where("draw < share").select("draw", "kind", "text")
+    sample = labelled.where(order < share).select(order.alias("draw"), kind.alias("kind"), "text")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
