@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.components import components
+from holdfast.llm.components import components, roots
 from holdfast.sources.workspace import materialize, release
 
 SHINGLE_WORDS = 5
@@ -139,62 +139,64 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets reach the similarity."""
+    """The first two columns of rows whose sets, in the other two, reach the similarity."""
     for batch in batches:
         keep = []
         for x, y in zip(batch.column(2), batch.column(3), strict=True):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
             keep.append(100 * common >= round(100 * SIMILARITY) * (len(x) + len(y) - common))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["from", "to"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b, from, to) whose full sets reach the similarity."""
     first = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b")), "b")
     both = first.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a")), "a")
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(_confirm, "a long, b long")
+    return both.select("from", "to", "of_a", "of_b").mapInArrow(_confirm, "from long, to long")
 
 
 def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs whose ends are not connected yet, with the components of both ends."""
+    """Pairs whose ends are not connected yet; ``from`` and ``to`` are the components of the ends, the greater first."""
     of = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
-    joined = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    ends = F.coalesce("of_a", "a"), F.coalesce("of_b", "b")
-    return joined.where(ends[0] != ends[1]).select(*pairs.columns, F.greatest(*ends).alias("from"), F.least(*ends).alias("to"))
+    joined = pairs.join(of("a"), "a").join(of("b"), "b").where("of_a != of_b")
+    return joined.select("a", "b", "gap", F.greatest("of_a", "of_b").alias("from"), F.least("of_a", "of_b").alias("to"))
 
 
-def confirm_links(pairs: DataFrame, docs: DataFrame, links: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Extend links, and the components that they make, until they connect what any confirmed candidate would.
+def connect(pairs: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Merge the components ``found`` (node, component) that any confirmed candidate connects.
 
-    First every document is held against its closest candidate.  What is still
-    unconnected is then tried once for each pair of components, and at last in full.
+    Twice every component is held against the closest one before it, which
+    connects most of a large group by one comparison a document.  What is still
+    unconnected is then confirmed in full.
     """
     pairs = materialize(_across(pairs, found), "open-candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "sets")
-    candidates = pairs.select("a", "b", "gap")
-    for choice in ("closest", "components", "all"):
+    tried = pairs
+    for choice in ("closest", "closest", "all"):
         if choice == "closest":
-            tried = pairs.groupBy("a").agg(F.min(F.struct("gap", "b"))["b"].alias("b"))
-        elif choice == "components":
-            tried = _across(candidates, found).groupBy("from", "to").agg(F.min(F.struct("gap", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        else:
-            tried = _across(candidates, found).select("a", "b")
-        more = materialize(_confirmed(tried, sets), "links")
-        if not more.isEmpty():
-            old = links, found
-            links = materialize(links.union(more), "links")
-            found = components(links)
-            release(*old)
-        release(more)
+            tried = tried.groupBy("from").agg(F.min(F.struct("gap", "a", "b", "to")).alias("pair")).select("from", "pair.*")
+        links = materialize(_confirmed(tried, sets), "links")
+        if not links.isEmpty():
+            if choice == "closest":
+                merged = roots(links.select(F.col("from").alias("node"), F.col("to").alias("root")))
+            else:
+                merged = components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
+            of = merged.toDF("component", "root", *merged.columns[2:]).select("component", "root")
+            old = found
+            found = materialize(found.join(of, "component", "left").select("node", F.coalesce("root", "component").alias("component")), "components")
+            release(old, merged)
+        release(links)
+        tried = _across(pairs.select("a", "b", "gap"), found)
     release(sets, pairs)
-    return links, found
+    return found
 
 
 def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members of large nodes that hold documents of different components, with those components."""
     large = members.where(F.col("size") > SMALL_NODE).drop("component")
-    known = large.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    known = large.join(found.withColumnRenamed("node", "doc_id"), "doc_id")
     mixed = known.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return known.join(mixed, "node", "left_semi")
 
@@ -207,17 +209,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one_each = materialize(described.join(classes, described["doc_id"] == classes["class_id"], "left_semi").drop("set_id"), "representatives")
     trees = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
     rows = one_each.select("doc_id", F.col("doc_id").alias("component"), "n", "sketch", trees).select(F.xxhash64("tree", "token").alias("node"), "doc_id", "component", "n", "sketch")
-    spark, candidates = docs.sparkSession, []
-    links, found = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, component long")
+    candidates, found = [], one_each.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     for level in range(1, LEVELS + 1):
         members = materialize(_members(rows), "nodes")
         candidates.append(materialize(_pairs(members).distinct(), "candidates"))
         if level in (CONNECT_AT, LEVELS):  # later candidates join different components only
-            links, found = confirm_links(reduce(DataFrame.union, candidates).distinct(), docs, links, found)
+            found = connect(reduce(DataFrame.union, candidates).distinct(), docs, found)
             release(*candidates)
             candidates, members = [], materialize(_unconnected(members, found), "nodes")
         rows = _branch(members, one_each, level)
-    of_class = classes.join(found, classes["class_id"] == found["node"], "left").select("set_id", F.coalesce("component", "class_id").alias("component_id"))
+    of_class = classes.join(found, classes["class_id"] == found["node"]).select("set_id", F.col("component").alias("component_id"))
     return described.join(of_class, "set_id", "left").select(
         "doc_id",
         F.col("n").cast("long").alias("n_shingles"),
