@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.buckets import fixed_bucket, threshold_bucket, zero_aware_bucket
 from ..operators import allocation, history
 from ..settings import ARPU_BUCKETS, SLICE_FEATURES, TENURE_BUCKETS, TRAFFIC_BUCKETS, SplitSettings
+from ..sources.workspace import materialize
 from . import common
 from .common import REPORT_MONTH, month_of
 
@@ -120,7 +121,8 @@ def rank_within_stratum(spark: SparkSession, tables_dir: str, report_month=REPOR
 
 def current_assignment(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Every slice row with its current group (history first) and its features."""
-    s = keyed_slice(spark, tables_dir, report_month, settings)
+    # the slice feeds both the newcomer split and the merge: build it once
+    s = materialize(keyed_slice(spark, tables_dir, report_month, settings), "slice")
     new = allocation.stratified_assign(history.new_units(s), settings)
     return history.merge_existing_and_new(s, new)
 

@@ -172,12 +172,14 @@ def run_month(
     report_month=REPORT_MONTH,
     ledger_path: str | None = None,
     reports_dir: str | None = None,
-    dry_run: bool = False,
+    dry_run: bool = True,
     settings: SplitSettings = SplitSettings(),
     write_report: bool = True,
 ) -> RunResult:
     """Run one month: split newcomers, gate them, replace the month in the ledger, report.
 
+    The ledger is written only with ``dry_run=False``.
+
     ``ledger_path`` is the partitioned ledger to maintain; when omitted, a
     private copy seeded from the ledger table in ``tables_dir`` is used, so the
     source tables are never modified.  Raises ``GateFailed`` before any write
@@ -201,11 +203,16 @@ def run_month(
     report_dir = None
     if write_report:
         after = ledger_io.read_ledger(spark, path)
-        tables = advisory_tables(rows, after, month, settings, inserted)
+        tables = advisory_tables(rows, after, month, settings, inserted) | {"ledger_write": _ledger_write(spark, month, inserted, removed)}
         report_dir = writers.write_reports(tables, reports_dir or workspace.new_work_dir(spark, "reports"), month.start)
     return RunResult(rows, verdict, inserted, removed, report_dir, path)
 
 
+def _ledger_write(spark: SparkSession, month, inserted: int, removed: int) -> DataFrame:
+    """One row: what the run wrote to its month and what it replaced there."""
+    return spark.createDataFrame([(month.start, inserted, removed)], "assignment_dt date, inserted_rows bigint, removed_rows bigint")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -217,12 +224,20 @@ def monthly_holdout_run(spark: SparkSession, tables_dir: str, report_month=REPOR
 def ledger_initial_load(spark: SparkSession, tables_dir: str, report_month=FIRST_MONTH, ledger_path: str | None = None) -> DataFrame:
     """First run into an empty ledger: every eligible subscriber is new."""
     path = ledger_path or workspace.new_work_dir(spark, "ledger")
-    return run_month(spark, tables_dir, report_month, path).output
+    return run_month(spark, tables_dir, report_month, path, dry_run=False).output
 
 
-def ledger_month_rerun(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, ledger_path: str | None = None) -> DataFrame:
-    """Rerun one month and return the whole ledger as read back after the write."""
-    result = run_month(spark, tables_dir, report_month, ledger_path, write_report=False)
+def ledger_month_rerun(
+    spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, ledger_path: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Rerun one month and return the whole ledger as read back after the write.
+
+    The numbers of rows written and removed are reported as ``ledger_write``.
+    """
+    result = run_month(spark, tables_dir, report_month, ledger_path, dry_run=False, write_report=False)
+    month = month_of(report_month)
+    counts = _ledger_write(spark, month, result.inserted_rows, result.removed_rows)
+    writers.write_reports({"ledger_write": counts}, reports_dir or workspace.new_work_dir(spark, "reports"), month.start)
     return ledger_io.read_ledger(spark, result.ledger_path)
 
 
@@ -237,7 +252,7 @@ def ledger_batch_rows(spark: SparkSession, tables_dir: str, report_month=REPORT_
 
 def run_summary(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Thirteen-field summary of the month's run."""
-    result = run_month(spark, tables_dir, report_month, settings=settings, write_report=False)
+    result = run_month(spark, tables_dir, report_month, dry_run=False, settings=settings, write_report=False)
     srm = checks.srm_check(result.rows, settings.control_share)
     ks = checks.ks_checks(result.rows, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n)
     return run_summary_row(result.rows, srm, ks, month_of(report_month), settings, result.inserted_rows)
@@ -245,7 +260,7 @@ def run_summary(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH,
 
 def advisory_check_report(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, reports_dir: str | None = None) -> DataFrame:
     """Run the month and return its advisory status row; the report tables are written per run date."""
-    result = run_month(spark, tables_dir, report_month, reports_dir=reports_dir)
+    result = run_month(spark, tables_dir, report_month, reports_dir=reports_dir, dry_run=False)
     return spark.read.json(f"{result.report_dir}/advisory_status.json", schema=ADVISORY_SCHEMA)
 
 

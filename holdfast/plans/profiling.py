@@ -1,8 +1,8 @@
 """Profiling jobs over the month's eligible extract (epoch dates decoded).
 
 The extract is every eligible snapshot row of the month whose customer level
-is not staff or test, repeats kept.  The passport job materializes it once
-and derives every per-column measure from that copy.
+is not staff or test, repeats kept.  Jobs that pass over it several times write
+it once and derive every measure from that copy.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ def population(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH)
     return decode_epoch_columns(extract(spark, tables_dir, report_month))
 
 
+def staged_population(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
+    """The decoded extract, written once for jobs that pass over it several times."""
+    return workspace.materialize(population(spark, tables_dir, report_month), "extract")
+
+
 def _kinds(df: DataFrame):
     dates = profile.date_columns(df)
     return dates, profile.numeric_columns(df, ID, dates), profile.categorical_columns(df, ID, dates)
@@ -77,19 +82,19 @@ def high_cardinality_columns(spark: SparkSession, tables_dir: str, report_month=
 
 def numeric_profile(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Distribution summary of each numeric column (exact quantiles)."""
-    pop = population(spark, tables_dir, report_month)
+    pop = staged_population(spark, tables_dir, report_month)
     return profile.numeric_profile(pop, _kinds(pop)[1])
 
 
 def numeric_profile_approx(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """The numeric profile with approximate quantiles, for very large extracts."""
-    pop = population(spark, tables_dir, report_month)
+    pop = staged_population(spark, tables_dir, report_month)
     return profile.numeric_profile(pop, _kinds(pop)[1], approx=True)
 
 
 def outlier_stats(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Percent of IQR and 3-sigma outliers per numeric column."""
-    pop = population(spark, tables_dir, report_month)
+    pop = staged_population(spark, tables_dir, report_month)
     return profile.outlier_stats(pop, _kinds(pop)[1])
 
 
@@ -107,20 +112,20 @@ def _moderate_categoricals(pop: DataFrame, categorical, settings: ProfileSetting
 
 def top_levels(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: ProfileSettings = ProfileSettings()) -> DataFrame:
     """The five most frequent levels of each moderate-cardinality categorical column."""
-    pop = population(spark, tables_dir, report_month)
+    pop = staged_population(spark, tables_dir, report_month)
     columns = _moderate_categoricals(pop, _kinds(pop)[2], settings)
     return profile.top_levels(pop, columns, settings.top_levels)
 
 
 def clipped_histogram(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: ProfileSettings = ProfileSettings()) -> DataFrame:
     """Fifty-bin histogram of each balance feature clipped to its 1st and 99th percentiles."""
-    pop = population(spark, tables_dir, report_month)
+    pop = staged_population(spark, tables_dir, report_month)
     return profile.clipped_histogram(pop, [c for c in KS_FEATURES if c in pop.columns], settings.histogram_bins)
 
 
 def describe_all(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Summary statistics of every extract column, before date decoding."""
-    return profile.describe_all(extract(spark, tables_dir, report_month))
+    return profile.describe_all(workspace.materialize(extract(spark, tables_dir, report_month), "extract"))
 
 
 def passport_from(pop: DataFrame, settings: ProfileSettings = ProfileSettings()) -> DataFrame:
@@ -174,7 +179,7 @@ def feature_passport(spark: SparkSession, tables_dir: str, report_month=REPORT_M
     Returns the passport as written.
     """
     month = month_of(report_month)
-    pop = workspace.materialize(population(spark, tables_dir, report_month))
+    pop = staged_population(spark, tables_dir, report_month)
     passport = workspace.materialize(passport_from(pop))
     folder = out_dir or workspace.new_work_dir(spark, "passport")
     writers.write_csv(passport, f"{folder}/feature_passport_{month.start.isoformat()}.csv")
@@ -183,14 +188,14 @@ def feature_passport(spark: SparkSession, tables_dir: str, report_month=REPORT_M
 
 def quality_risks(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Columns with high missingness, many outliers, strong skew or placeholder dates."""
-    return profile.quality_risks(passport_from(population(spark, tables_dir, report_month)))
+    return profile.quality_risks(passport_from(staged_population(spark, tables_dir, report_month)))
 
 
 def modeling_actions(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Suggested action and usage code per column."""
-    return profile.modeling_actions(passport_from(population(spark, tables_dir, report_month)))
+    return profile.modeling_actions(passport_from(staged_population(spark, tables_dir, report_month)))
 
 
 def top_features(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """Worst ten columns per quality metric."""
-    return profile.top_features(passport_from(population(spark, tables_dir, report_month)))
+    return profile.top_features(passport_from(staged_population(spark, tables_dir, report_month)))

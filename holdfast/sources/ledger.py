@@ -2,12 +2,15 @@
 
 One month is one partition folder, so a month can be replaced without
 touching the others, and readers that filter on ``assignment_dt`` prune to
-the months they need.  An absent ledger reads as empty.
+the months they need.  An absent ledger reads as empty.  Folders whose names
+start with an underscore (batches being written, months that were replaced) are
+not part of it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +77,29 @@ def month_path(path: str, month: dt.date) -> str:
 def replace_month(spark: SparkSession, path: str, month: dt.date, batch: DataFrame) -> int:
     """Make the ledger's ``month`` exactly ``batch``; other months are untouched.
 
-    Returns the number of rows the month held before.  The batch must already be
-    materialized (checkpointed) so that the write does not re-read the ledger it
-    replaces.  Writing the month's own folder, rather than a dynamic partition
-    overwrite, also clears the month when the batch is empty.
+    Returns the number of rows the month held before.  The batch is written in
+    full beside the ledger's months first and then takes the month's place, so a
+    write that fails leaves the old month as it was.  The rows it replaces stay in
+    a folder ``_replaced-<month>-<id>``.  An empty batch clears the month.
     """
     removed = read_ledger(spark, path).where(F.col(PARTITION_COLUMN) == F.lit(month)).count()
     rows = conform(batch).drop(PARTITION_COLUMN)
-    rows.sortWithinPartitions("subs_id").write.mode("overwrite").parquet(month_path(path, month))
+    root, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    incoming = f"{root}/_incoming-{month.isoformat()}-{run}"
+    rows.sortWithinPartitions("subs_id").write.mode("errorifexists").parquet(incoming)
+    _switch(spark, incoming, month_path(path, month), f"{root}/_replaced-{month.isoformat()}-{run}")
     return removed
+
+
+def _switch(spark: SparkSession, incoming: str, live: str, replaced: str) -> None:
+    """Put the folder ``incoming`` in the place of ``live``, which moves to ``replaced``."""
+    sc = spark.sparkContext
+    new, current, old = (sc._jvm.org.apache.hadoop.fs.Path(p) for p in (incoming, live, replaced))
+    fs = current.getFileSystem(sc._jsc.hadoopConfiguration())
+    had_rows = fs.exists(current)
+    if had_rows and not fs.rename(current, old):
+        raise OSError(f"could not set aside {live}; the new rows are in {incoming}")
+    if not fs.rename(new, current):
+        if had_rows:
+            fs.rename(old, current)
+        raise OSError(f"could not put {incoming} in the place of {live}")

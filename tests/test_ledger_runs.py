@@ -26,7 +26,7 @@ def test_run_keeps_history_and_replaces_only_its_month(spark, small_dir):
     before = ledger_io.read_ledger(spark, path)
     other_before = _rows(before.where(F.col("assignment_dt") != F.lit("2026-02-01").cast("date")), LEDGER_KEY)
     known_ids = {r.subs_id for r in before.where(F.col("assignment_dt") != F.lit("2026-02-01").cast("date")).select("subs_id").collect()}
-    result = monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, write_report=False)
+    result = monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, dry_run=False, write_report=False)
     out = result.output
     assert out.count() == out.select("subs_id").distinct().count()
     after = ledger_io.read_ledger(spark, path)
@@ -42,13 +42,13 @@ def test_run_keeps_history_and_replaces_only_its_month(spark, small_dir):
 
 def test_rerun_is_stable_and_dry_run_writes_nothing(spark, small_dir):
     path = _ledger_copy(spark, small_dir)
-    first = _rows(monthly.run_month(spark, small_dir, "2026-02-01", ledger_path=path, write_report=False).output, ["subs_id", "experiment_group", "is_new"])
+    first = _rows(monthly.run_month(spark, small_dir, "2026-02-01", ledger_path=path, dry_run=False, write_report=False).output, ["subs_id", "experiment_group", "is_new"])
     snapshot = _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY)
     dry = monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, dry_run=True, write_report=False)
     assert dry.inserted_rows == 0
     assert _rows(dry.output, ["subs_id", "experiment_group", "is_new"]) == first
     assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == snapshot
-    again = monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, write_report=False)
+    again = monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, dry_run=False, write_report=False)
     assert _rows(again.output, ["subs_id", "experiment_group", "is_new"]) == first
     assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == snapshot
 
@@ -58,14 +58,14 @@ def test_failed_gate_leaves_ledger_unchanged(spark, small_dir):
     snapshot = _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY)
     strict = SplitSettings(ks_alpha=1.0)  # every feature with q < 1 counts as significant
     with pytest.raises(monthly.GateFailed):
-        monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, settings=strict, write_report=False)
+        monthly.run_month(spark, small_dir, "2026-02", ledger_path=path, settings=strict, dry_run=False, write_report=False)
     assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == snapshot
 
 
 def test_initial_load_creates_ledger(spark, small_dir):
     path = tempfile.mkdtemp(prefix="holdfast-ledger-") + "/ledger"
     assert ledger_io.read_ledger(spark, path).count() == 0
-    out = monthly.run_month(spark, small_dir, "2025-12", ledger_path=path, write_report=False).output
+    out = monthly.run_month(spark, small_dir, "2025-12", ledger_path=path, dry_run=False, write_report=False).output
     assert out.where("not is_new").count() == 0
     stored = ledger_io.read_ledger(spark, path)
     assert _rows(stored, ["subs_id", "experiment_group"]) == _rows(out, ["subs_id", "experiment_group"])
@@ -84,6 +84,26 @@ def test_empty_batch_clears_month(spark, small_dir):
     assert ledger_io.read_ledger(spark, path).where(F.col("assignment_dt") == F.lit("2026-01-01").cast("date")).count() == 0
 
 
+def test_failed_write_leaves_the_month(spark, small_dir):
+    path = _ledger_copy(spark, small_dir)
+    ledger = ledger_io.read_ledger(spark, path)
+    before = _rows(ledger, LEDGER_KEY)
+    month = ledger.select(F.max("assignment_dt")).first()[0]
+    broken = ledger.withColumn("salt", F.when(F.col("subs_id") > 0, F.raise_error(F.lit("made to fail by the test"))).otherwise(F.col("salt")))
+    with pytest.raises(Exception, match="made to fail"):
+        ledger_io.replace_month(spark, path, month, broken)
+    assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == before
+
+
+def test_rerun_reports_removed_rows(spark, small_dir):
+    path, reports = _ledger_copy(spark, small_dir), tempfile.mkdtemp(prefix="holdfast-reports-")
+    in_month = F.col("assignment_dt") == F.lit("2026-02-01").cast("date")
+    held = ledger_io.read_ledger(spark, path).where(in_month).count()
+    after = monthly.ledger_month_rerun(spark, small_dir, "2026-02", path, reports)
+    report = spark.read.json(f"{reports}/2026-02-01/ledger_write.json").first()
+    assert (report.removed_rows, report.inserted_rows) == (held, after.where(in_month).count())
+
+
 def test_repeated_id_is_refused(spark):
     from holdfast.operators.dedup import assert_unique
 
@@ -94,10 +114,10 @@ def test_repeated_id_is_refused(spark):
 
 def test_report_folder(spark, small_dir):
     reports = tempfile.mkdtemp(prefix="holdfast-reports-")
-    result = monthly.run_month(spark, small_dir, "2026-02", reports_dir=reports)
+    result = monthly.run_month(spark, small_dir, "2026-02", reports_dir=reports, dry_run=False)
     status = spark.read.json(f"{result.report_dir}/advisory_status.json").first()
     assert status.status in ("ok", "warning")
-    for name in ("srm", "ks_checks", "run_summary", "batch_audit", "ledger_audit", "group_summary", "top_strata", "top_ks_signals"):
+    for name in ("srm", "ks_checks", "run_summary", "batch_audit", "ledger_audit", "group_summary", "top_strata", "top_ks_signals", "ledger_write"):
         assert spark.read.option("header", True).csv(f"{result.report_dir}/{name}.csv").columns
 
 
