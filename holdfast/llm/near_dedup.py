@@ -1,18 +1,20 @@
-"""Near duplicates by a chosen-path set similarity join.
+"""Near duplicates by a chosen-path set similarity join with an exact end.
 
 Documents are sets of word shingles.  Every tree starts by dealing the
-documents to nodes by one minwise token, so similar sets tend to stay together.
-A small node is compared exhaustively.  A large one compares all its members
-with two of them, its hubs, and branches on: to one more minwise token, and for
-every third node to two, which makes up for the similar pairs that part ways.
-``TREES`` independent trees leave a pair at the threshold unmet about once in
-a million times while nodes are small.
-
-Candidates first pass a test of their sizes and one-bit sketches, and then
-links are confirmed on the full sets.  Equal sets are one class throughout, and
-a candidate whose ends are already connected needs no confirmation, so a group
-of thousands of copies costs a few comparisons a document and never all pairs.
-Nodes that the links found so far connect are done and branch no further.
+documents to nodes by one minwise token, so similar sets tend to stay together:
+a pair at the threshold shares no first node of ``TREES`` trees less than once
+in a million times.  A small node is compared exhaustively.  A large one
+compares all its members with two of them, its hubs, and branches once more,
+which connects most groups of copies by a few comparisons a document.
+
+First nodes that are large and still hold documents of different components may
+hide more links.  Their members go to an exact prefix-filter join on the full
+sets: a similar pair shares one of the rarest shingles of both.
+
+Candidates of the trees first pass a test of their sizes and one-bit sketches,
+and then links are confirmed on the full sets.  Equal sets are one class
+throughout, and a candidate whose ends are already connected needs no
+confirmation, so a group of thousands of copies never costs all its pairs.
 
 Defined cases: texts without words have an empty set and are linked with
 nothing; texts shorter than a shingle are one shingle; ids are unique.
@@ -37,10 +39,12 @@ SIMILARITY = 0.75
 TOKENS = 64
 TREES = 12
 SMALL_NODE = 16
-#: Depth of the trees.  What still shares a large node there has met dozens of hubs on the way.
-LEVELS = 7
-#: The level at which links are first confirmed; nodes whose members they connect are not branched any further.
-CONNECT_AT = 2
+#: Depth of the trees; what still shares a large node then is left to the exact join.
+LEVELS = 2
+#: Shingles are counted in so many groups, by their first bits, to tell rare ones.
+COUNT_BITS = 20
+#: Documents of one shingle that a task holds against as many others.
+BLOCK = 2048
 #: Of 64 one-bit tokens 8 differ on average at the threshold; 14 more are over five standard deviations.
 SKETCH_BITS = 22
 
@@ -201,6 +205,76 @@ def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
     return known.join(mixed, "node", "left_semi")
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's shingles begin with the same bits."""
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        for own in batch.column(0):
+            np.add.at(total, (np.frombuffer(own.as_buffer(), np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+    held = np.flatnonzero(total)
+    for at in range(0, len(held), 65536):
+        some = held[at : at + 65536]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bits", "n"])
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """Each document under its rarest shingles, as many as a similar set cannot all lack.
+
+    ``left`` counts the document's shingles from this one on, the commoner ones.
+    """
+    counts = sets.select("hashes").mapInArrow(_count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << COUNT_BITS, np.int64)
+    common[counts["bits"].to_numpy()] = counts["n"].to_numpy()
+    # Powers of two suffice as an order and keep what is sent to the tasks small.
+    common = np.log2(common + 1).astype(np.uint8)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest, lengths = [], []
+            for own in batch.column(1):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                size = len(own) - int(np.ceil(SIMILARITY * len(own))) + 1
+                rarest.append(own[np.lexsort((own, common[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))[:size]])
+                lengths.append((len(own), size))
+            if rarest:
+                of = np.repeat(np.arange(len(rarest)), [size for _, size in lengths])
+                left = np.concatenate([np.arange(n, n - size, -1, dtype=np.int32) for n, size in lengths])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rarest).view(np.int64)), pa.array(left), batch.column(0).take(pa.array(of))], ["shingle", "left", "doc_id"])
+
+    return sets.select("doc_id", "hashes").mapInArrow(run, "shingle long, left int, doc_id long")
+
+
+def exact_candidates(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """All pairs (a, b, gap) of ``unsettled`` (doc_id, component, n, sketch) that may be similar and are not connected.
+
+    The largest component of a shingle's documents is only held against the
+    others, never against itself, and common shingles are dealt out in blocks.
+    """
+    sets = materialize(docs.select("doc_id", "text").join(unsettled, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "unsettled-sets")
+    sizes = unsettled.groupBy("component").agg(F.count("*").alias("members"))
+    known = materialize(unsettled.join(sizes, "component"), "unsettled")
+    postings = materialize(_postings(sets).join(known, "doc_id"), "postings")
+    release(sets)
+    main = F.max(F.struct("members", "component"))["component"]
+    mixed = postings.groupBy("shingle").agg(F.count("*").alias("size"), main.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = materialize(postings.join(mixed.where("low != high").drop("low", "high"), "shingle").drop("members"), "shared-shingles")
+    release(postings, known)
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own, every = F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    first = shared.where("component != main").withColumn("row", own).withColumn("column", every)
+    second = shared.withColumn("column", own).withColumn("row", every)
+    same = lambda c: F.col(f"a.{c}") == F.col(f"b.{c}")
+    once = (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") > F.col("b.doc_id"))
+    # From their first common shingle on, similar sets have enough left to share.
+    enough = F.least("a.left", "b.left") * (1 + SIMILARITY) >= SIMILARITY * (F.col("a.n") + F.col("b.n"))
+    met = first.alias("a").join(second.alias("b"), same("shingle") & same("row") & same("column") & ~same("component") & once & enough)
+    ends = F.col("a.doc_id"), F.col("b.doc_id")
+    gap = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    pairs = materialize(met.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b"), gap.alias("gap")).distinct(), "exact-candidates")
+    release(shared)
+    return pairs
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept."""
     described = materialize(describe(docs), "shingle-sets")
@@ -209,15 +283,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one_each = materialize(described.join(classes, described["doc_id"] == classes["class_id"], "left_semi").drop("set_id"), "representatives")
     trees = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
     rows = one_each.select("doc_id", F.col("doc_id").alias("component"), "n", "sketch", trees).select(F.xxhash64("tree", "token").alias("node"), "doc_id", "component", "n", "sketch")
-    candidates, found = [], one_each.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    candidates, firsts = [], None
     for level in range(1, LEVELS + 1):
         members = materialize(_members(rows), "nodes")
+        firsts = members if level == 1 else firsts
         candidates.append(materialize(_pairs(members).distinct(), "candidates"))
-        if level in (CONNECT_AT, LEVELS):  # later candidates join different components only
-            found = connect(reduce(DataFrame.union, candidates).distinct(), docs, found)
-            release(*candidates)
-            candidates, members = [], materialize(_unconnected(members, found), "nodes")
         rows = _branch(members, one_each, level)
+    found = one_each.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    found = connect(reduce(DataFrame.union, candidates).distinct(), docs, found)
+    release(*candidates)
+    unsettled = materialize(_unconnected(firsts, found).select("doc_id", "component", "n", "sketch").distinct(), "unsettled")
+    if not unsettled.isEmpty():
+        pairs = exact_candidates(docs, unsettled)
+        found = connect(pairs, docs, found)
+        release(pairs)
     of_class = classes.join(found, classes["class_id"] == found["node"]).select("set_id", F.col("component").alias("component_id"))
     return described.join(of_class, "set_id", "left").select(
         "doc_id",

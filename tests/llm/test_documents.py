@@ -95,6 +95,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_inside_a_large_group_of_similar_texts(spark):
+    """Texts of one template are 70 % alike and unlinked; every second one has a partner just over the threshold."""
+    rng = random.Random(8)
+    template = words(rng, 144)
+    made = []
+    for k in range(300):
+        shared = words(rng, 6)
+        made += [(2 * k + end, f"{template} {shared} {words(rng, 24)}") for end in (0, 1)]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i, _ in made}
+
+
 def test_encoding_equals_the_reference_library_and_decodes_back(docs, rows):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
