@@ -31,7 +31,9 @@ from holdfast.llm.url_reputation import url_host
 from holdfast.sources.workspace import materialize
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script style template noscript iframe svg math object canvas head title select textarea"
+HIDDEN = "script style template noscript iframe noembed noframes xmp svg math object canvas head title select textarea"
+#: Elements whose content is no markup and ends at their own closing tag only.
+RAW = "script style textarea title iframe noembed noframes xmp"
 #: Elements around navigation, notices and other furniture.
 FURNITURE = "nav header footer aside form button dialog menu"
 #: Words in a class, id or role that mark furniture.
@@ -46,6 +48,7 @@ ARTICLE = ("article", "main")
 #: Elements that end an open element of the same kind, up to the nearest container.
 UNCLOSED = "p li dt dd tr td th option"
 
+_CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW.split()}
 _HIDDEN, _FURNITURE, _MARKS, _INLINE, _VOID, _UNCLOSED = (frozenset(s.split()) for s in (HIDDEN, FURNITURE, MARKS, INLINE, VOID, UNCLOSED))
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -73,13 +76,18 @@ def parse(page: str) -> Node:
             if words:
                 stack[-1].parts.append(words)
 
-    for token in _TOKEN.finditer(page):
+    at = 0
+    while token := _TOKEN.search(page, at):
+        at = token.end()
         closes, tag, attributes, words = token.groups()
         if tag is None:
             if words and skip is None:
                 text.append(words)
             continue
         tag = tag.lower()
+        if tag in _CLOSING and not closes and not attributes.endswith("/"):
+            end = _CLOSING[tag].search(page, at)
+            at = end.start() if end else len(page)
         if skip is not None:
             if closes and tag == skip:
                 skip = None

@@ -173,6 +173,16 @@ def test_pages_give_their_article(spark):
     assert got == {i: f"H & {i}\none {i} two\nthree" for i in range(4)} | {9: "", 10: "plain < text"}
 
 
+def articles(spark, pages):
+    made = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in wrappers.extract(spark.createDataFrame(made, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_code_with_angle_brackets_hides_no_text(spark):
+    page = "<body><script>for(i=0;i<n;i++){{f(i)}}</script><p>text {0}</p><style>a<b{{}}</style><p>more {0}</p></body>"
+    assert articles(spark, [page.format(i) for i in range(4)]) == [f"text {i}\nmore {i}" for i in range(4)]
+
+
 def test_url_rules_and_reputation(spark):
     made = [(1, "HTTP://Sub.Example.org/es/x?q"), (2, "x://org"), (3, None), (4, "no scheme"), (5, "https://good.com/a#b"), (6, "https://bad.com/a"), (7, "https://new.com/")]
     pages = spark.createDataFrame(made, "page_id long, url string").select("page_id", url_reputation.url_host(F.col("url")).alias("host"), url_reputation.url_path(F.col("url")).alias("path"))
