@@ -45,6 +45,10 @@ MARKS = (
 INLINE = "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
 VOID = "area base col embed hr input link meta param source track"
 ARTICLE = ("article", "main")
+#: Elements that no class, id or role turns into furniture.
+WHOLE = ("html", "body", *ARTICLE)
+#: Share of the host's data from which a part is its main one, whatever its class says.
+MOST = 0.8
 #: Elements that end an open element of the same kind, up to the nearest container.
 UNCLOSED = "p li dt dd tr td th option"
 
@@ -111,7 +115,7 @@ def parse(page: str) -> Node:
         if stack[-1].tag == "p" or (tag in _UNCLOSED and stack[-1].tag == tag):
             stack.pop()
         names = [a or b or c for a, b, c in _NAMES.findall(attributes)]
-        marked = tag in _FURNITURE or any(w in _MARKS for name in names for w in _WORDS.findall(name.lower()))
+        marked = tag in _FURNITURE or (tag not in WHOLE and any(w in _MARKS for name in names for w in _WORDS.findall(name.lower())))
         node = Node(tag, tag + "".join(f".{name}" for name in names[:1]) + "!" * marked)
         stack[-1].parts.append(node)
         stack.append(node)
@@ -170,49 +174,73 @@ def align(left: dict, right: dict) -> None:
     left["parts"] = merged
 
 
-def _data(part: dict) -> int:
-    """Characters in the part's data slots outside furniture; a host's only page has no fixed text yet."""
-    if part["label"].endswith("!"):
-        return 0
+def _tag(label: str) -> str:
+    return label.split(".")[0].rstrip("!")
+
+
+def _data(part: dict, marked: bool = False) -> int:
+    """Characters in the part's data slots outside furniture, or also in ``marked`` parts; a host's only page has no fixed text yet."""
     own = part["size"] if part["text"] is None or part["pages"] < 3 else 0
-    return own + sum(map(_data, part["parts"]))
+    return own + sum(_data(p, marked) for p in part["parts"] if _open(p) or (marked and _doubtful(p)))
+
+
+def _open(part: dict) -> bool:
+    return not part["label"].endswith("!") or part.get("open", False)
+
+
+def _doubtful(part: dict) -> bool:
+    """Whether a part is furniture by its class only, or a form, which may hold a whole page."""
+    return _tag(part["label"]) == "form" or _tag(part["label"]) not in _FURNITURE
+
+
+def unmark(part: dict, total: int, path: str = "") -> list[str]:
+    """Open the marked containers that hold most of the host's data, and give their paths."""
+    opened = []
+    for inner in part["parts"]:
+        at = f"{path}/{inner['label']}"
+        if not _open(inner) and inner["parts"] and _doubtful(inner) and _data(inner, True) > MOST * total:
+            inner["open"] = True
+            opened.append(at)
+        if _open(inner):
+            opened += unmark(inner, total, at)
+    return opened
 
 
 def region(wrapper: dict) -> list[str]:
     """Labels from the root to the element that holds the article: one that says so, or the innermost with most of the data."""
     path, at = [], wrapper
     while True:
-        inner = [p for p in at["parts"] if not p["label"].endswith("!")]
+        inner = [p for p in at["parts"] if _open(p)]
         if not inner:
             return path
         best = max(inner, key=_data)
-        if best["many"] or _data(best) < 0.8 * _data(at) or re.match(r"(p|h\d|li|td|pre|blockquote)\b", best["label"]):
+        if best["many"] or _data(best) <= MOST * _data(at) or re.match(r"(p|h\d|li|td|pre|blockquote)\b", best["label"]):
             return path
         path.append(best["label"])
-        if best["label"].split(".")[0] in ARTICLE:
+        if _tag(best["label"]) in ARTICLE:
             return path
         at = best
 
 
-def _texts(node: Node) -> list[str]:
+def _texts(node: Node, opened: frozenset[str], path: str) -> list[str]:
     found = []
     for part in node.parts:
         if isinstance(part, str):
             found.append(part)
-        elif not part.label.endswith("!"):
-            found.extend(_texts(part))
+        elif not part.label.endswith("!") or f"{path}/{part.label}" in opened:
+            found.extend(_texts(part, opened, f"{path}/{part.label}"))
     return found
 
 
-def main_text(page: str, path: list[str]) -> str:
-    """The page's text in the region at the path; a page without that region is read from the last part of the path it has."""
-    at = [parse(page)]
-    for label in path:
+def main_text(page: str, region: list[str], opened: list[str]) -> str:
+    """The page's text in the region; a page without that region is read from the last part of the path it has."""
+    at, path = [parse(page)], ""
+    for label in region:
         inside = [p for node in at for p in node.parts if isinstance(p, Node) and p.label == label]
         if not inside:
             break
-        at = inside
-    return "\n".join(text for node in at for text in _texts(node))
+        at, path = inside, f"{path}/{label}"
+    return "\n".join(text for node in at for text in _texts(node, frozenset(opened), path))
 
 
 def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,24 +262,26 @@ def _merge_wrappers(wrappers: pa.Table) -> pa.Table:
     merged = json.loads(first)
     for other in others:
         align(merged, json.loads(other))
-    return pa.table({"_host": wrappers["host"][:1], "wrapper": [json.dumps(merged)], "region": pa.array([region(merged)], pa.list_(pa.string()))})
+    opened = unmark(merged, _data(merged, True))
+    paths = lambda found: pa.array([found], pa.list_(pa.string()))
+    return pa.table({"_host": wrappers["host"][:1], "wrapper": [json.dumps(merged)], "region": paths(region(merged)), "opened": paths(opened)})
 
 
 def infer(pages: DataFrame) -> DataFrame:
-    """(_host, wrapper, region) of every host, from pages of (host, html)."""
+    """(_host, wrapper, region, opened) of every host, from pages of (host, html)."""
     parts = pages.select("host", "html").mapInArrow(_merge_pages, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(_merge_wrappers, "_host string, wrapper string, region array<string>")
+    return parts.groupBy("host").applyInArrow(_merge_wrappers, "_host string, wrapper string, region array<string>, opened array<string>")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page of (page_id, url, html)."""
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    wrappers = materialize(infer(hosted), "wrappers").select("_host", "region")
+    wrappers = materialize(infer(hosted), "wrappers").select("_host", "region", "opened")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py() or "", path.as_py() or []) for page, path in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = [main_text(page.as_py() or "", *(of.as_py() or [] for of in host)) for page, *host in zip(*batch.columns[2:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = hosted.join(wrappers, hosted["host"] == wrappers["_host"], "left").select("page_id", "url", "html", "region")
+    joined = hosted.join(wrappers, hosted["host"] == wrappers["_host"], "left").select("page_id", "url", "html", "region", "opened")
     return joined.mapInArrow(run, "page_id long, url string, text string")

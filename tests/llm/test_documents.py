@@ -183,6 +183,13 @@ def test_code_with_angle_brackets_hides_no_text(spark):
     assert articles(spark, [page.format(i) for i in range(4)]) == [f"text {i}\nmore {i}" for i in range(4)]
 
 
+def test_class_words_hide_no_whole_page(spark):
+    page = '<body class="single right-sidebar"><div class="page has-sidebar"><div class="share">share {0}</div><article class="post has-comments"><p>text number {0} of a long article about things</p></article></div></body>'
+    assert articles(spark, [page.format(i) for i in range(4)]) == [f"text number {i} of a long article about things" for i in range(4)]
+    boxed = page.replace("article", "div").replace("about things", "about things " * 9)
+    assert all(f"text number {i}" in text and "share" not in text for i, text in enumerate(articles(spark, [boxed.format(i) for i in range(4)])))
+
+
 def test_url_rules_and_reputation(spark):
     made = [(1, "HTTP://Sub.Example.org/es/x?q"), (2, "x://org"), (3, None), (4, "no scheme"), (5, "https://good.com/a#b"), (6, "https://bad.com/a"), (7, "https://new.com/")]
     pages = spark.createDataFrame(made, "page_id long, url string").select("page_id", url_reputation.url_host(F.col("url")).alias("host"), url_reputation.url_path(F.col("url")).alias("path"))
