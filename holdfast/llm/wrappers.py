@@ -4,8 +4,8 @@ The pages of a host are aligned one after another into a union-free regular
 expression over their tags: parts that only some pages have become optional,
 equal neighbours become a repeated group, and texts become slots, which are
 fixed text or data depending on whether pages differ there.  The wrapper then
-shows which region of the host's pages holds the article, and each page's text
-is read from that region.
+shows which region of the host's pages holds the article.  Each page gives all its
+text but furniture and the fixed texts outside that region.
 
 A page costs one pass in each of the two jobs.  Tasks merge the pages of a host
 before anything is shuffled, so a host with a third of all pages sends a few
@@ -222,25 +222,29 @@ def region(wrapper: dict) -> list[str]:
         at = best
 
 
-def _texts(node: Node, opened: frozenset[str], path: str) -> list[str]:
+def fixed(part: dict, region: list[str], path: str = "") -> list[str]:
+    """Paths of the fixed texts outside the region and outside elements that say they are the article."""
+    own = [path] if part["text"] and part["pages"] > 2 else []
+    for inner in part["parts"]:
+        if _open(inner) and _tag(inner["label"]) not in ARTICLE and region != [inner["label"]]:
+            own += fixed(inner, region[1:] if region[:1] == [inner["label"]] else [], f"{path}/{inner['label']}")
+    return own
+
+
+def _texts(node: Node, opened: frozenset[str], left_out: frozenset[str], path: str = "") -> list[str]:
     found = []
     for part in node.parts:
         if isinstance(part, str):
-            found.append(part)
+            if path not in left_out:
+                found.append(part)
         elif not part.label.endswith("!") or f"{path}/{part.label}" in opened:
-            found.extend(_texts(part, opened, f"{path}/{part.label}"))
+            found.extend(_texts(part, opened, left_out, f"{path}/{part.label}"))
     return found
 
 
-def main_text(page: str, region: list[str], opened: list[str]) -> str:
-    """The page's text in the region; a page without that region is read from the last part of the path it has."""
-    at, path = [parse(page)], ""
-    for label in region:
-        inside = [p for node in at for p in node.parts if isinstance(p, Node) and p.label == label]
-        if not inside:
-            break
-        at, path = inside, f"{path}/{label}"
-    return "\n".join(text for node in at for text in _texts(node, frozenset(opened), path))
+def main_text(page: str, opened: list[str], left_out: list[str]) -> str:
+    """The page's text outside furniture, without the host's fixed texts around the article."""
+    return "\n".join(_texts(parse(page), frozenset(opened), frozenset(left_out)))
 
 
 def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,31 +261,33 @@ def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_wrappers(wrappers: pa.Table) -> pa.Table:
-    """The host's wrapper and the region of its article."""
+    """The host's wrapper, the marked parts that hold its articles, and the fixed texts around them."""
     first, *others = sorted(wrappers["wrapper"].to_pylist())
     merged = json.loads(first)
     for other in others:
         align(merged, json.loads(other))
     opened = unmark(merged, _data(merged, True))
+    inside = region(merged)
+    around = fixed(merged, inside) if inside else []
     paths = lambda found: pa.array([found], pa.list_(pa.string()))
-    return pa.table({"_host": wrappers["host"][:1], "wrapper": [json.dumps(merged)], "region": paths(region(merged)), "opened": paths(opened)})
+    return pa.table({"_host": wrappers["host"][:1], "wrapper": [json.dumps(merged)], "opened": paths(opened), "left_out": paths(around)})
 
 
 def infer(pages: DataFrame) -> DataFrame:
-    """(_host, wrapper, region, opened) of every host, from pages of (host, html)."""
+    """(_host, wrapper, opened, left_out) of every host, from pages of (host, html)."""
     parts = pages.select("host", "html").mapInArrow(_merge_pages, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(_merge_wrappers, "_host string, wrapper string, region array<string>, opened array<string>")
+    return parts.groupBy("host").applyInArrow(_merge_wrappers, "_host string, wrapper string, opened array<string>, left_out array<string>")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page of (page_id, url, html)."""
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    wrappers = materialize(infer(hosted), "wrappers").select("_host", "region", "opened")
+    wrappers = materialize(infer(hosted), "wrappers").select("_host", "opened", "left_out")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(page.as_py() or "", *(of.as_py() or [] for of in host)) for page, *host in zip(*batch.columns[2:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = hosted.join(wrappers, hosted["host"] == wrappers["_host"], "left").select("page_id", "url", "html", "region", "opened")
+    joined = hosted.join(wrappers, hosted["host"] == wrappers["_host"], "left").select("page_id", "url", "html", "opened", "left_out")
     return joined.mapInArrow(run, "page_id long, url string, text string")

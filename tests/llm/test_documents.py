@@ -190,6 +190,14 @@ def test_class_words_hide_no_whole_page(spark):
     assert all(f"text number {i}" in text and "share" not in text for i, text in enumerate(articles(spark, [boxed.format(i) for i in range(4)])))
 
 
+def test_text_beside_the_largest_part_is_kept(spark):
+    page = '<body><div class="top">Our site</div><div class="post"><h1>Heading {0}</h1><div class="body"><p>long text {0} %s</p></div></div></body>' % ("word " * 40).strip()
+    other = '<body><div class="top">Our site</div><div class="story">another story</div><div class="post"><div class="body"><p>teaser</p></div></div></body>'
+    *got, last = articles(spark, [page.format(i) for i in range(5)] + [other])
+    assert [text.split(" word")[0] for text in got] == [f"Heading {i}\nlong text {i}" for i in range(5)]
+    assert last == "another story\nteaser"
+
+
 def test_url_rules_and_reputation(spark):
     made = [(1, "HTTP://Sub.Example.org/es/x?q"), (2, "x://org"), (3, None), (4, "no scheme"), (5, "https://good.com/a#b"), (6, "https://bad.com/a"), (7, "https://new.com/")]
     pages = spark.createDataFrame(made, "page_id long, url string").select("page_id", url_reputation.url_host(F.col("url")).alias("host"), url_reputation.url_path(F.col("url")).alias("path"))
