@@ -2,7 +2,7 @@
 
 The pages of a host are aligned one after another into a union-free regular
 expression over their tags: parts that only some pages have become optional,
-equal neighbours become a repeated group, and texts become slots, which are
+equal parts of one parent become a repeated group, and texts become slots, which are
 fixed text or data depending on whether pages differ there.  The wrapper then
 shows which region of the host's pages holds the article.  Each page gives all its
 text but furniture and the fixed texts outside that region.
@@ -49,6 +49,8 @@ ARTICLE = ("article", "main")
 WHOLE = ("html", "body", *ARTICLE)
 #: Share of the host's data from which a part is its main one, whatever its class says.
 MOST = 0.8
+#: A host's wrappers from so many tasks are merged before its final merge.
+TASKS = 64
 #: Elements that end an open element of the same kind, up to the nearest container.
 UNCLOSED = "p li dt dd tr td th option"
 
@@ -56,6 +58,8 @@ _CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW.split()}
 _HIDDEN, _FURNITURE, _MARKS, _INLINE, _VOID, _UNCLOSED = (frozenset(s.split()) for s in (HIDDEN, FURNITURE, MARKS, INLINE, VOID, UNCLOSED))
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_CLASS = re.compile(_NAMES.pattern.replace("class|id|role", "class"), re.I)
+_DIGIT = re.compile(r"\d")
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -116,7 +120,9 @@ def parse(page: str) -> Node:
             stack.pop()
         names = [a or b or c for a, b, c in _NAMES.findall(attributes)]
         marked = tag in _FURNITURE or (tag not in WHOLE and any(w in _MARKS for name in names for w in _WORDS.findall(name.lower())))
-        node = Node(tag, tag + "".join(f".{name}" for name in names[:1]) + "!" * marked)
+        kind = _CLASS.search(attributes) if tag not in WHOLE else None
+        stable = [w for w in (kind[1] or kind[2] or kind[3] or "").split() if not _DIGIT.search(w)] if kind else []
+        node = Node(tag, tag + "".join(f".{name}" for name in stable[:1]) + "!" * marked)
         stack[-1].parts.append(node)
         stack.append(node)
     end_block()
@@ -134,44 +140,39 @@ def wrapper_of(node: Node) -> dict:
 
 
 def add(parts: list[dict], part: dict) -> None:
-    """Append a part, folding it into an equal neighbour as a repeated group."""
-    if parts and parts[-1]["label"] == part["label"]:
-        align(parts[-1], part)
-        parts[-1]["pages"] = max(1, parts[-1]["pages"] - part["pages"])
-        parts[-1]["many"] = True
-    else:
+    """Append a part, or fold it into an equal one of the same page as a repeated group."""
+    same = next((p for p in parts if p["label"] == part["label"]), None)
+    if same is None:
         parts.append(part)
+    else:
+        align(same, part, repeated=True)
+        same["many"] = True
 
 
-def align(left: dict, right: dict) -> None:
-    """Merge the wrapper ``right`` into ``left``, both of the same label.
+def align(left: dict, right: dict, repeated: bool = False) -> None:
+    """Merge the wrapper ``right`` into ``left``, both of the same label and of other pages, or ``repeated`` on one page.
 
-    Parts are matched in order by label.  A part without a partner is optional,
-    and texts that differ make their slot a data slot.
+    A part without a partner is optional, and texts that differ between pages
+    make their slot a data slot.  Every label stands once in its parent, so a
+    wrapper grows with the template and not with the pages.
     """
-    left["pages"] += right["pages"]
+    left["pages"] = max(left["pages"], right["pages"]) if repeated else left["pages"] + right["pages"]
     left["size"] += right["size"]
     left["many"] |= right["many"]
     left["some"] |= right["some"]
-    if left["text"] != right["text"]:
+    if repeated:
+        left["text"] = "\n".join(filter(None, (left["text"], right["text"])))[:200]
+    elif left["text"] != right["text"]:
         left["text"] = None
-    merged, waiting = [], left["parts"]
+    partners = {p["label"]: p for p in left["parts"]}
+    for missed in partners.keys() - {p["label"] for p in right["parts"]}:
+        partners[missed]["some"] = True
     for part in right["parts"]:
-        at = next((i for i, p in enumerate(waiting) if p["label"] == part["label"]), None)
-        if at is None:
+        if part["label"] in partners:
+            align(partners[part["label"]], part, repeated)
+        else:
             part["some"] = True
-            add(merged, part)
-            continue
-        for missed in waiting[:at]:
-            missed["some"] = True
-            add(merged, missed)
-        align(waiting[at], part)
-        add(merged, waiting[at])
-        waiting = waiting[at + 1 :]
-    for missed in waiting:
-        missed["some"] = True
-        add(merged, missed)
-    left["parts"] = merged
+            left["parts"].append(part)
 
 
 def _tag(label: str) -> str:
@@ -260,12 +261,22 @@ def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(map(json.dumps, hosts.values()), pa.string())], ["host", "wrapper"])
 
 
-def _merge_wrappers(wrappers: pa.Table) -> pa.Table:
-    """The host's wrapper, the marked parts that hold its articles, and the fixed texts around them."""
+def _merged(wrappers: pa.Table) -> dict:
     first, *others = sorted(wrappers["wrapper"].to_pylist())
     merged = json.loads(first)
     for other in others:
         align(merged, json.loads(other))
+    return merged
+
+
+def _merge_some(wrappers: pa.Table) -> pa.Table:
+    """One wrapper for a host's wrappers from a group of tasks."""
+    return pa.table({"host": wrappers["host"][:1], "wrapper": [json.dumps(_merged(wrappers))]})
+
+
+def _merge_wrappers(wrappers: pa.Table) -> pa.Table:
+    """The host's wrapper, the marked parts that hold its articles, and the fixed texts around them."""
+    merged = _merged(wrappers)
     opened = unmark(merged, _data(merged, True))
     inside = region(merged)
     around = fixed(merged, inside) if inside else []
@@ -276,7 +287,8 @@ def _merge_wrappers(wrappers: pa.Table) -> pa.Table:
 def infer(pages: DataFrame) -> DataFrame:
     """(_host, wrapper, opened, left_out) of every host, from pages of (host, html)."""
     parts = pages.select("host", "html").mapInArrow(_merge_pages, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(_merge_wrappers, "_host string, wrapper string, opened array<string>, left_out array<string>")
+    grouped = parts.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS)).groupBy("host", "tasks")
+    return grouped.applyInArrow(_merge_some, "host string, wrapper string").groupBy("host").applyInArrow(_merge_wrappers, "_host string, wrapper string, opened array<string>, left_out array<string>")
 
 
 def extract(pages: DataFrame) -> DataFrame:

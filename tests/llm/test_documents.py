@@ -198,6 +198,13 @@ def test_text_beside_the_largest_part_is_kept(spark):
     assert last == "another story\nteaser"
 
 
+def test_wrappers_grow_with_the_template_only(spark):
+    page = '<body class="single postid-{0}"><div id="top-{0}">Our site</div><div class="post-{0} post"><h2>a {0}</h2>{1}</div></body>'
+    made = [("a.example", page.format(i, "<p>x</p><ul><li>y</li></ul><h2>z</h2>" * (i % 7))) for i in range(60)]
+    sizes = [len(wrappers.infer(spark.createDataFrame(made[:n], "host string, html string")).first().wrapper) for n in (20, 60)]
+    assert sizes[1] < 1.1 * sizes[0]
+
+
 def test_url_rules_and_reputation(spark):
     made = [(1, "HTTP://Sub.Example.org/es/x?q"), (2, "x://org"), (3, None), (4, "no scheme"), (5, "https://good.com/a#b"), (6, "https://bad.com/a"), (7, "https://new.com/")]
     pages = spark.createDataFrame(made, "page_id long, url string").select("page_id", url_reputation.url_host(F.col("url")).alias("host"), url_reputation.url_path(F.col("url")).alias("path"))
