@@ -18,6 +18,7 @@ share a wrapper; whole pages count, however long.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -129,10 +130,14 @@ def parse(page: str) -> Node:
     return root
 
 
+def _digest(*texts: str) -> str:
+    return hashlib.blake2b("\n".join(texts).encode(errors="surrogatepass"), digest_size=8).hexdigest() if texts else ""
+
+
 def wrapper_of(node: Node) -> dict:
-    """The wrapper of one page: {label, pages, some (optional), many (repeated), text (fixed text or None), size, parts}."""
+    """The wrapper of one page: {label, pages, some (optional), many (repeated), text (digest of the fixed text, or None), size, parts}."""
     own = [p for p in node.parts if isinstance(p, str)]
-    made = {"label": node.label, "pages": 1, "some": False, "many": False, "text": "\n".join(own)[:200], "size": sum(map(len, own)), "parts": []}
+    made = {"label": node.label, "pages": 1, "some": False, "many": False, "text": _digest(*own), "size": sum(map(len, own)), "parts": []}
     for part in node.parts:
         if not isinstance(part, str):
             add(made["parts"], wrapper_of(part))
@@ -161,7 +166,7 @@ def align(left: dict, right: dict, repeated: bool = False) -> None:
     left["many"] |= right["many"]
     left["some"] |= right["some"]
     if repeated:
-        left["text"] = "\n".join(filter(None, (left["text"], right["text"])))[:200]
+        left["text"] = _digest(*filter(None, (left["text"], right["text"])))
     elif left["text"] != right["text"]:
         left["text"] = None
     partners = {p["label"]: p for p in left["parts"]}

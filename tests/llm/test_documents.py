@@ -205,6 +205,11 @@ def test_wrappers_grow_with_the_template_only(spark):
     assert sizes[1] < 1.1 * sizes[0]
 
 
+def test_texts_with_a_common_beginning_are_data(spark):
+    page = '<body><div class="text">%s {0}</div><section><p>{0} and a few more words</p><p>again {0}</p></section></body>' % ("same " * 60).strip()
+    assert [text.split("\n")[0][-6:] for text in articles(spark, [page.format(i) for i in range(4)])] == [f"same {i}" for i in range(4)]
+
+
 def test_url_rules_and_reputation(spark):
     made = [(1, "HTTP://Sub.Example.org/es/x?q"), (2, "x://org"), (3, None), (4, "no scheme"), (5, "https://good.com/a#b"), (6, "https://bad.com/a"), (7, "https://new.com/")]
     pages = spark.createDataFrame(made, "page_id long, url string").select("page_id", url_reputation.url_host(F.col("url")).alias("host"), url_reputation.url_path(F.col("url")).alias("path"))
