@@ -3,13 +3,16 @@
 Validated numbers and dates are replaced by others of the same format: a keyed
 Feistel network permutes all values of the format, so equal values get equal
 pseudonyms in every document and different values stay different.  Card numbers
-keep a valid check digit, addresses stay addresses and dates stay dates.  Mail
+and bank account numbers keep valid check digits, addresses stay addresses and
+dates stay dates.  A phone number keeps its country code, an account number its
+country and letters.  Mail
 addresses and credentials, which are no numbers, get keyed hashes in their
 usual shape.
 
 Defined cases: a null text stays null; numbers that fail their check (a card's
-check digit, an address part over 255, a day that doesn't exist) are left
-alone; other columns pass through unchanged.
+check digit, an address part over 255, a day that doesn't exist, a social
+security number never given out) are left alone; dates with slashes are read day
+first, and month first where only that gives a day; other columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -24,10 +27,21 @@ MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|api_key|token)\s*[=:]\s*\"?[A-Za-z0-9_/+-]{8,}\"?)"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})"
-PHONE = r"\+?\d{1,3}[ -]\(?\d{3}\)?[ -]\d{3}[ -]\d{4}|\(\d{3}\) ?\d{3}-\d{4}"
+PHONE = r"\+?\d{1,3}[ .-]\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\(\d{3}\) ?\d{3}[.-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+#: Any country's number, with its code: 8 to 15 digits.
+ABROAD = r"\+\d(?:[ .()-]{0,2}\d){7,14}"
+COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+SOCIAL = r"\d{3}-\d{2}-\d{4}"
+#: Countries by the length of their bank account numbers.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "(?:" + "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in ACCOUNTS.items()) + ")(?![A-Za-z0-9])"
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"
 #: Matches begin where no word, number or name is under way, which also spares most places a closer look.
-FOUND = rf"(?<![A-Za-z0-9._%+-])(?:{MAIL}|{SECRET}|(?:{ADDRESS}|{DATE})(?!\d|\.\d)|(?:{PHONE}|{CARD})(?!\d))"
+FOUND = rf"(?<![A-Za-z0-9._%+-])(?:{MAIL}|{SECRET}|{ACCOUNT}|(?:{ADDRESS}|{DATE})(?!\d|\.\d)|(?:{SOCIAL}|{PHONE}|{ABROAD}|{CARD})(?!\d))"
 #: Every match has one of these, and most texts have none.
 HINT = r"[0-9@=:]|AKIA"
 #: 200 years of days, a number that splits into two factors for the network.
@@ -92,15 +106,53 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The last ten digits change; a country code stays."""
+    """The last ten digits change, or all after the country code of a number from abroad."""
 
     def changed(digits: Column) -> Column:
-        kept = F.length(digits) - 10
-        return F.concat(F.substring(digits, F.lit(1), kept), _permuted_digits(F.substring(digits, kept + 1, F.lit(10)), key, "phone"))
+        kept = F.when(found.rlike(f"^(?:{PHONE})$"), F.length(digits) - 10).otherwise(F.length(F.regexp_extract(F.concat(F.lit("+"), digits), COUNTRY, 1)))
+        return F.concat(F.substring(digits, F.lit(1), kept), _permuted_digits(F.substring(digits, kept + 1, F.length(digits) - kept), key, "phone"))
 
     return _with(_with(F.regexp_replace(found, r"\D", ""), changed), lambda new: _refill(found, new))
 
 
+def _social(found: Column, key: str) -> Column:
+    """Another number that can be given out: areas 001 to 899 without 666, no part of zeros only."""
+    area, group, serial = (F.substring(found, at, size).cast("long") for at, size in ((1, 3), (5, 2), (8, 4)))
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    rank = area - 1 - (area > 666).cast("long")
+    number = (rank * 99 + group - 1) * 9999 + serial - 1
+    digits = lambda n, size: F.lpad(n.cast("string"), size, "0")
+
+    def parts(new: Column) -> Column:
+        upper = F.floor(new / 9999)
+        area = F.floor(upper / 99) + 1
+        return F.concat_ws("-", digits(area + (area >= 666).cast("long"), 3), digits(upper % 99 + 1, 2), digits(new % 9999 + 1, 4))
+
+    return F.when(valid, _with(permute(number, F.lit(898 * 99).cast("long"), F.lit(9999).cast("long"), key, "social"), parts)).otherwise(found)
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, its first four characters last and letters counting from 10; 1 if it is valid."""
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    value = lambda c: F.conv(c, 36, 10).cast("int")
+    return F.aggregate(F.split(turned, "(?<=.)(?=.)"), F.lit(0), lambda total, c: F.pmod(total * F.when(value(c) > 9, 100).otherwise(10) + value(c), F.lit(97)))
+
+
+def _account(found: Column, key: str) -> Column:
+    """The digits after the check digits change, in two halves, and the check digits with them."""
+
+    def changed(account: Column) -> Column:
+        digits = F.regexp_replace(F.substring(account, F.lit(5), F.length(account)), r"\D", "")
+        half = F.floor(F.length(digits) / 2).cast("int")
+        new = F.concat(_permuted_digits(F.substring(digits, F.lit(1), half), key, "bank"), _permuted_digits(F.substring(digits, half + 1, F.length(digits)), key, "account"))
+        filled = lambda check: lambda new: _refill(found, F.concat(check, new))
+        plain = lambda new: F.regexp_replace(filled(F.lit("00"))(new), " ", "")
+        check = lambda new: F.lpad((98 - _remainder(plain(new))).cast("string"), 2, "0")
+        return F.when(_remainder(account) == 1, _with(new, lambda new: _with(check(new), lambda two: filled(two)(new)))).otherwise(found)
+
+    return _with(F.regexp_replace(found, " ", ""), changed)
+
+
 def _address(found: Column, key: str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
@@ -110,12 +162,22 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    shape = lambda day: F.when(found.contains("/"), F.date_format(day, "dd/MM/yyyy")).otherwise(F.date_format(day, "yyyy-MM-dd"))
-    day = F.coalesce(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")), F.try_to_timestamp(found, F.lit("dd/MM/yyyy"))).cast("date")
-    number = F.date_diff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
+    first = F.lit(FIRST_DAY).cast("date")
     left, right = (F.lit(f).cast("long") for f in DAY_FACTORS)
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(number, left, right, key, "date").cast("int"))
-    return F.when(number.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1), shape(new)).otherwise(found)
+    move = lambda number: permute(number, left, right, key, "date")
+    on = lambda number: F.date_add(first, number.cast("int"))
+    read = lambda shape: F.try_to_timestamp(found, F.lit(shape)).cast("date")
+
+    def changed(day: Column, shape: str, again: bool = False) -> Column:
+        number = F.date_diff(day, first).cast("long")
+        new = move(number)
+        if again:  # on to a day after the 12th, so that the date cannot be read day first
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(60)), new, lambda at, _: F.when(F.dayofmonth(on(at)) > 12, at).otherwise(move(at)))
+        return F.when(number.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1), F.date_format(on(new), shape))
+
+    day_first = read("dd/MM/yyyy")
+    slashed = F.when(day_first.isNotNull(), changed(day_first, "dd/MM/yyyy")).otherwise(changed(read("MM/dd/yyyy"), "MM/dd/yyyy", again=True))
+    return F.coalesce(F.when(found.contains("/"), slashed).otherwise(changed(read("yyyy-MM-dd"), "yyyy-MM-dd")), found)
 
 
 def _hashed(found: Column, key: str, kind: str, size: int) -> Column:
@@ -129,9 +191,11 @@ def pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), F.concat(F.lit("u"), _hashed(F.lower(found), key, "mail", 12), F.lit("@example.com")))
         .when(is_a(SECRET), F.concat(name, F.upper(_hashed(found, key, "secret", 16)), F.when(found.endswith('"'), F.lit('"')).otherwise(F.lit(""))))
+        .when(is_a(ACCOUNT), _account(found, key))
+        .when(is_a(SOCIAL), _social(found, key))
         .when(is_a(ADDRESS), _address(found, key))
         .when(is_a(DATE), _date(found, key))
-        .when(is_a(PHONE), _phone(found, key))
+        .when(is_a(f"{PHONE}|{ABROAD}"), _phone(found, key))
         .otherwise(_card(found, key))
     )
 

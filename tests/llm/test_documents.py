@@ -173,6 +173,20 @@ def test_pages_give_their_article(spark):
     assert got == {i: f"H & {i}\none {i} two\nthree" for i in range(4)} | {9: "", 10: "plain < text"}
 
 
+def test_pseudonyms_of_numbers_from_many_places(spark):
+    # made-up personal data
+    values = ["555-010-2030", "555.010.2030", "+44 20 7946 0958", "+4915112345678", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "12/25/1999", "25/12/1999"]
+    wrong = ["666-45-6789", "123-00-6789", "DE88 3704 0044 0532 0130 00", "13/25/1999"]
+    got = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame([(f"is {v} it",) for v in values + wrong], "text string").coalesce(1), "key").collect()]
+    new = [text[3:-3] for text in got]
+    assert new[len(values) :] == wrong
+    for old, other in zip(values, new):
+        assert old != other and re.sub(r"\d", "0", old) == re.sub(r"\d", "0", other)
+    assert new[2].startswith("+44 ") and new[3].startswith("+49") and int(new[7][3:5]) > 12
+    for account in (new[5].replace(" ", ""), new[6]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def articles(spark, pages):
     made = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
     return [r.text for r in wrappers.extract(spark.createDataFrame(made, "page_id long, url string, html string")).orderBy("page_id").collect()]
