@@ -23,6 +23,28 @@ from holdfast.sources.workspace import materialize
 LEVELS = ("suffix", "domain", "host")
 LEAST_GOOD = 0.5
 DEVIATIONS = 1.64
+#: Countries under which sites register a third label, and the second labels they do it under.
+SHARED = {
+    "ac co gov ltd me net nhs org plc police sch": "uk",
+    "asn com edu gov id net org": "au",
+    "ac ad co ed go gr lg ne or": "jp",
+    "ac co geek gen govt iwi kiwi maori net org school": "nz",
+    "ac co edu gov law net nom org school web": "za",
+    "ac co edu firm gen gov ind net nic org res": "in",
+    "ac co go ne or pe re": "kr",
+    "ac co gov k12 muni net org": "il",
+    "ac co go in mi net or": "th",
+    "ac co desa go my net or sch web": "id",
+    "ac co go info me mobi ne or sc": "ke",
+    "ac co go ne or": "tz ug",
+    "ac com edu gov net org": "cn",
+    "adv art blog com eco edu eng gov ind inf jus leg med mil net org": "br",
+    "av bel biz com dr edu gen gov info k12 name net org pol tel web": "tr",
+    "com edu gob net org": "ar bo ec gt mx pe sv uy ve",
+    "com edu gov idv net org": "hk tw",
+    "com edu gov net org": "bd bh co cy eg gh kw lb mt my ng np om ph pk pl pt py qa ro sa sg ua vn",
+}
+SUFFIXES = sorted({f"{second}.{country}" for seconds, countries in SHARED.items() for second in seconds.split() for country in countries.split()})
 
 
 def url_host(url: Column) -> Column:
@@ -46,8 +68,10 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def with_levels(pages: DataFrame) -> DataFrame:
-    """Add the registered domain (last two labels) and the suffix (last label) of ``host``."""
-    return pages.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    """Add the public suffix of ``host``, one label or two, and the registered domain, which has one label more."""
+    last = lambda n: F.substring_index("host", ".", -n)
+    shared = last(2).isin(SUFFIXES)
+    return pages.withColumn("domain", F.when(shared, last(3)).otherwise(last(2))).withColumn("suffix", F.when(shared, last(2)).otherwise(last(1)))
 
 
 def reputations(outcomes: DataFrame) -> DataFrame:

@@ -234,3 +234,12 @@ def test_url_rules_and_reputation(spark):
     judged = {r.host: r.reputable for r in url_reputation.judge(pages, url_reputation.reputations(outcomes)).collect()}
     assert judged["good.com"] and not judged["bad.com"]
     assert all(r.reputable for r in url_reputation.judge(pages, url_reputation.reputations(outcomes.limit(0))).collect())
+
+
+def test_sites_under_a_shared_suffix_have_their_own_reputation(spark):
+    outcomes = spark.createDataFrame([("www.good.co.uk", True)] * 80 + [("www.bad.co.uk", False)] * 80, "host string, good boolean")
+    pages = spark.createDataFrame([("news.good.co.uk",), ("news.bad.co.uk",)], "host string")
+    levels = {r.host: (r.domain, r.suffix) for r in url_reputation.with_levels(pages.union(spark.createDataFrame([("a.b.com",)], "host string"))).collect()}
+    assert levels == {"news.good.co.uk": ("good.co.uk", "co.uk"), "news.bad.co.uk": ("bad.co.uk", "co.uk"), "a.b.com": ("b.com", "com")}
+    judged = {r.host: r.reputable for r in url_reputation.judge(pages, url_reputation.reputations(outcomes)).collect()}
+    assert judged == {"news.good.co.uk": True, "news.bad.co.uk": False}
