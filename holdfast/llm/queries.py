@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import bpe, exact_dedup, language, mixing, near_dedup, pseudonyms, quality_model, quality_rules, url_reputation, wrappers
+from holdfast.llm import bpe, exact_dedup, language, mixing, near_dedup, pseudonyms, quality_model, quality_rules, url_reputation, vector_dedup, wrappers
 from holdfast.llm.text import documents
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import materialize
@@ -110,3 +110,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality_model.fit(described.join(labels, "doc_id").where(_fold(5) != 0))
     scored = described.select("doc_id", (_fold(5) == 0).alias("held_out"), score.cast("double").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label that point nearly the same way."""
+    return vector_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"))
