@@ -1,8 +1,8 @@
 """Balance checks: sample ratio mismatch, two-sample KS with false-discovery q-values.
 
 Units never leave the executors: the checks aggregate counts per group and
-per (feature, value), take running sums in value order with the range-cut
-helper, and only the per-feature statistics meet the p-value functions.
+per (feature, value), take running sums in value order, and only the
+per-feature statistics meet the p-value functions.
 """
 
 from __future__ import annotations
@@ -87,76 +87,73 @@ def arm_summary(df: DataFrame, features: Sequence[str], group_col: str = GROUP)
     return stats.join(medians, ["feature", "experiment_group"], "left").select("feature", "experiment_group", "n", "mean", "median")
 
 
-def _two_arm_summary(long: DataFrame) -> DataFrame:
-    g = F.col(GROUP)
-
-    def side(label: str, c: Column) -> Column:
-        return F.when(g == label, c)
-
-    stats = long.groupBy("feature").agg(
-        F.count(side(CONTROL, F.col("value"))).cast("bigint").alias("control_n"),
-        F.count(side(TEST, F.col("value"))).cast("bigint").alias("test_n"),
-        F.avg(side(CONTROL, F.col("value"))).alias("control_mean"),
-        F.avg(side(TEST, F.col("value"))).alias("test_mean"),
-    )
-    arms = long.where(g.isin(CONTROL, TEST))
-    med = exact_quantiles(arms, ["feature", GROUP], "value", {"median": 0.5})
-    wide = med.groupBy("feature").agg(
-        F.max(F.when(F.col(GROUP) == CONTROL, F.col("median"))).alias("control_median"),
-        F.max(F.when(F.col(GROUP) == TEST, F.col("median"))).alias("test_median"),
-    )
-    return stats.join(wide, "feature", "left")
-
-
 # ---------------------------------------------------------------- KS
 
 
-def ks_statistics(long: DataFrame) -> DataFrame:
-    """Per feature: control and test sizes and the largest ECDF gap.
-
-    Values are first counted per (feature, value), so each distinct value is
-    one row; running counts in value order give both ECDFs, and the gap is
-    compared in integers, ``|cum_c * n_t - cum_t * n_c|``, before dividing.
-    """
+def value_counts(long: DataFrame) -> DataFrame:
+    """Per feature and value, how many control and test units have it (columns ``c`` and ``t``)."""
     g = F.col(GROUP)
-    per_value = (
+    return (
         long.where(F.col("value").isNotNull() & g.isin(CONTROL, TEST))
         .groupBy("feature", "value")
         .agg(F.count_if(g == CONTROL).alias("c"), F.count_if(g == TEST).alias("t"))
     )
-    sums, stats = running_totals(
-        per_value,
+
+
+def compare_arms(counts: DataFrame) -> DataFrame:
+    """Per feature with values in both groups: sizes, means, medians and the KS statistic.
+
+    ``counts`` has one row per feature and distinct value.  Running counts in
+    value order give both ECDFs, whose gap is compared in integers,
+    ``|cum_c * n_t - cum_t * n_c|``, before dividing, and the order statistics
+    around each median, so one pass over the counts answers everything.
+    """
+    total = lambda c: F.sum(F.when(F.col(c) > 0, F.col(c) * F.col("value")))
+    ordered = running_totals(
+        counts,
         "value",
         "value",
-        {"c": F.col("c"), "t": F.col("t")},
+        {"c": "c", "t": "t"},
         group_col="feature",
-        extra_stats={"n_c": F.sum("c"), "n_t": F.sum("t")},
+        extra_stats={"n_c": F.sum("c"), "n_t": F.sum("t"), "sum_c": total("c"), "sum_t": total("t")},
     )
-    spark = long.sparkSession
-    sizes = spark.createDataFrame(
-        [(k, int(r["n_c"] or 0), int(r["n_t"] or 0)) for k, r in stats.items()],
-        "feature string, control_n bigint, test_n bigint",
+    sizes = counts.sparkSession.createDataFrame(
+        [(k, r["n_c"], r["n_t"], r["sum_c"] / r["n_c"], r["sum_t"] / r["n_t"]) for k, r in ordered.stats.items() if r["n_c"] and r["n_t"]],
+        "feature string, control_n bigint, test_n bigint, control_mean double, test_mean double",
     )
     gap = F.abs(F.col("c_cum") * F.col("test_n") - F.col("t_cum") * F.col("control_n"))
-    per_feature = sums.join(F.broadcast(sizes), "feature").groupBy("feature", "control_n", "test_n").agg(F.max(gap).alias("_gap"))
-    return per_feature.where((F.col("control_n") > 0) & (F.col("test_n") > 0)).select(
-        "feature",
-        "control_n",
-        "test_n",
-        (F.col("_gap").cast("double") / (F.col("control_n").cast("double") * F.col("test_n").cast("double"))).alias("ks_stat"),
+
+    def median(cumulated: str, n: str) -> Column:
+        """Mean of the values of ranks (n + 1) div 2 and n div 2 + 1."""
+        at = lambda rank: F.min(F.when(F.col(cumulated) >= F.expr(rank), F.col("value")))
+        low, high = at(f"({n} + 1) div 2"), at(f"{n} div 2 + 1")
+        return low + 0.5 * (high - low)
+
+    per_feature = ordered.rows.join(F.broadcast(sizes), "feature").groupBy(*sizes.columns).agg(
+        F.max(gap).alias("_gap"),
+        median("c_cum", "control_n").alias("control_median"),
+        median("t_cum", "test_n").alias("test_median"),
     )
+    both = F.col("control_n").cast("double") * F.col("test_n").cast("double")
+    return ordered.settled(per_feature.withColumn("ks_stat", F.col("_gap").cast("double") / both).drop("_gap"))
+
+
+def ks_statistics(long: DataFrame) -> DataFrame:
+    """Per feature: control and test sizes and the largest ECDF gap."""
+    return compare_arms(value_counts(long)).select("feature", "control_n", "test_n", "ks_stat")
 
 
-def bh_qvalues(df: DataFrame, p_col: str = "p_value", key: str = "feature") -> DataFrame:
+def bh_qvalues(df: DataFrame, p_col: str = "p_value", key: str = "feature", within: Sequence[str] = ()) -> DataFrame:
     """Benjamini-Hochberg q-values; NULL p-values keep NULL q and do not count.
 
-    Runs on the per-feature table, which has one row per feature.
+    Each combination of the columns ``within`` is corrected on its own.  Runs on
+    report tables, which have one row per test.
     """
     valid = F.col(p_col).isNotNull() & ~F.isnan(F.col(p_col))
     ranked = df.withColumn("_valid", valid)
-    order = Window.partitionBy("_valid").orderBy(F.col(p_col).asc(), F.col(key).asc())
+    order = Window.partitionBy(*within, "_valid").orderBy(F.col(p_col).asc(), F.col(key).asc())
     after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    m = F.count(F.lit(1)).over(Window.partitionBy("_valid"))
+    m = F.count(F.lit(1)).over(Window.partitionBy(*within, "_valid"))
     ranked = ranked.withColumn("_raw", F.col(p_col) * m / F.row_number().over(order))
     q = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.min("_raw").over(after)))
     return ranked.withColumn("fdr_q_value", F.when(F.col("_valid"), q)).drop("_valid", "_raw")
@@ -175,14 +172,11 @@ def ks_checks(
     experiment_group, value) when given, else from all values; means,
     medians and counts always use all values.
     """
-    long = long_values(df, features)
-    summary = _two_arm_summary(long)
-    stat_rows = sample if sample is not None else long
-    stats = ks_statistics(stat_rows.select("feature", GROUP, "value"))
-    stats = stats.withColumn(
-        "p_value", ks_p_value_column(F.col("control_n"), F.col("test_n"), F.col("ks_stat"), exact_max_n)
-    ).select("feature", "ks_stat", "p_value")
-    table = stats.join(summary.where((F.col("control_n") > 0) & (F.col("test_n") > 0)), "feature")
+    table = compare_arms(value_counts(long_values(df, features)))
+    if sample is not None:
+        table = table.drop("ks_stat").join(ks_statistics(sample).toDF("feature", "_c", "_t", "ks_stat"), "feature")
+    sizes = ("_c", "_t") if sample is not None else ("control_n", "test_n")
+    table = table.withColumn("p_value", ks_p_value_column(*map(F.col, sizes), F.col("ks_stat"), exact_max_n))
     table = bh_qvalues(table)
     table = table.withColumn("ks_significant_0_05", F.col("fdr_q_value") < F.lit(alpha))
     return table.select(*KS_SCHEMA.fieldNames())

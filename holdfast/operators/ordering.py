@@ -1,124 +1,73 @@
 """Exact ranks and running totals without putting a whole group in one task.
 
 A plain ``row_number().over(Window.partitionBy(g).orderBy(v))`` sends every
-row of a group to one task.  Here the order is cut into ranges first:
-
-* cut points of the value come from ``percentile_approx``, fixed once and
-  collected to the Spark driver (a few dozen numbers per group);
-* rows equal to a cut value, which is where a heavy value lands, are split
-  again by cut points of the tie-break id;
-* each (range, sub-range) block is contiguous in (value, id) order, so a
-  window inside the block plus the block's offset, taken from a small
-  broadcast table of block totals, gives the exact global position.
-
-Approximate cut points only change how evenly blocks are loaded, never the
-result.  Groups small enough for one task (checked in the same pass that finds
-the cut points) skip the blocks and use one window each.  The broadcast table has at most groups x ranges x (tie ranges + 1)
-rows, a bound fixed by the parameters.
+row of a group to one task.  Here Spark's range partitioning first deals the
+rows, in (group, value, id) order, to as many blocks as their number asks for, so
+a heavy value is split by id like any other run.  A window inside each block plus
+the block's offset, from a small table of block totals, then gives the exact
+global position.  All sizes take this one path; a small input is one block.
+
+The input is staged first, so it is computed once however many passes read it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
-
-DEFAULT_RANGES = 64
-DEFAULT_TIE_RANGES = 16
-# Cut points only balance the blocks, so a coarse sketch is enough.
-CUT_ACCURACY = 1000
-# Groups up to this many rows are ordered by one window each; larger groups
-# are cut into range blocks.  The row counts come from the cut-point pass.
-MAX_ROWS_PER_TASK = 2_000_000
-
 
-def _cuts(n: int) -> list[float]:
-    return [i / n for i in range(1, n)]
+from ..sources.workspace import materialize, release
 
+# Rows that one task orders.  The number of blocks follows from it and the row count.
+ROWS_PER_BLOCK = 1_000_000
 
-def _bounds_table(spark, per_key: Mapping, cast: str, name: str) -> DataFrame:
-    """One row per (group, range): ``lo < value <= hi``; open ends are NULL."""
-    rows = []
-    for key, cuts in per_key.items():
-        edges = [None, *cuts, None]
-        for r in range(len(cuts) + 1):
-            rows.append((str(key), r, edges[r], edges[r + 1]))
-    schema = f"_g string, {name} int, {name}_lo {cast}, {name}_hi {cast}"
-    return spark.createDataFrame(rows, schema)
 
+class Ordered(NamedTuple):
+    """Rows with their running totals, the statistics of every group, and the copy that the rows are read from."""
 
-def _in_range(value: Column, lo: Column, hi: Column) -> Column:
-    return (lo.isNull() | (value > lo)) & (hi.isNull() | (value <= hi))
+    rows: DataFrame
+    stats: dict[str, Row]
+    staged: DataFrame
 
-
-def _value_type(df: DataFrame, col: str) -> str:
-    dtype = df.schema[col].dataType
-    return "double" if isinstance(dtype, (DoubleType, FloatType)) else dtype.simpleString()
+    def settled(self, summary: DataFrame) -> DataFrame:
+        """A small table derived from the rows, computed now; the copy behind the rows is deleted."""
+        done = materialize(summary.coalesce(1), "summary")
+        release(self.staged)
+        return done
 
 
 def running_totals(
     df: DataFrame,
     value_col: str,
     id_col: str,
-    weights: Mapping[str, Column],
+    weights: Mapping[str, str],
     group_col: str | None = None,
-    n_ranges: int = DEFAULT_RANGES,
-    n_tie_ranges: int = DEFAULT_TIE_RANGES,
     extra_stats: Mapping[str, Column] | None = None,
-    max_rows_per_task: int | None = None,
-):
-    """Inclusive running sums of ``weights`` in (value, id) order within each group.
-
-    Returns ``(frame, stats)``: the frame has one ``<name>_cum`` column per
-    weight; ``stats`` maps each group to the row of ``extra_stats`` computed in
-    the same pass as the cut points.  The value and id columns must be
-    non-null and numeric.
+    rows_per_block: int | None = None,
+) -> Ordered:
+    """Inclusive running sums of the columns ``weights`` in (value, id) order within each group.
+
+    The rows get one ``<name>_cum`` column per weight ``name -> column``; the
+    statistics hold ``extra_stats`` and the number of ``_rows`` per group.
     """
-    g = F.col(group_col) if group_col else F.lit("_all")
-    probs = _cuts(n_ranges)
-    tie_probs = _cuts(n_tie_ranges)
-    aggs = [
-        F.percentile_approx(value_col, probs, CUT_ACCURACY).alias("_vc"),
-        F.percentile_approx(id_col, tie_probs, CUT_ACCURACY).alias("_ic"),
-    ]
-    for name, expr in (extra_stats or {}).items():
-        aggs.append(expr.alias(name))
-    aggs.append(F.count(F.lit(1)).alias("_rows"))
-    rows = df.groupBy(g.alias("_g")).agg(*aggs).collect()
-    stats = {r["_g"]: r for r in rows}
-    limit = MAX_ROWS_PER_TASK if max_rows_per_task is None else max_rows_per_task
-    if all(r["_rows"] <= limit for r in rows):
-        # every group fits one task: a plain window per group
-        part = [group_col] if group_col else []
-        whole = Window.partitionBy(*part).orderBy(value_col, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({f"{n}_cum": F.sum(w).over(whole) for n, w in weights.items()}), stats
-    vtype = _value_type(df, value_col)
-    itype = df.schema[id_col].dataType.simpleString()
-    spark = df.sparkSession
-    vcuts = {k: sorted(set(r["_vc"] or [])) for k, r in stats.items()}
-    icuts = {k: sorted(set(r["_ic"] or [])) for k, r in stats.items()}
-    value_ranges = _bounds_table(spark, vcuts, vtype, "_r")
-    id_ranges = _bounds_table(spark, icuts, itype, "_ir")
-    v, i = F.col(value_col), F.col(id_col)
-    # Both bound tables are broadcast; their size is fixed by the range counts.
-    keyed = df.withColumn("_g", g.cast("string"))
-    keyed = keyed.join(F.broadcast(value_ranges), ["_g"]).where(_in_range(v, F.col("_r_lo"), F.col("_r_hi")))
-    keyed = keyed.join(F.broadcast(id_ranges), ["_g"]).where(_in_range(i, F.col("_ir_lo"), F.col("_ir_hi")))
-    keyed = keyed.withColumn("_s", F.when(v == F.col("_r_hi"), F.col("_ir")).otherwise(F.lit(-1)))
-    keyed = keyed.drop("_r_lo", "_r_hi", "_ir", "_ir_lo", "_ir_hi")
-    block = ["_g", "_r", "_s"]
-    totals = keyed.groupBy(*block).agg(*[F.sum(w).alias(f"_t_{n}") for n, w in weights.items()])
-    before = Window.partitionBy("_g").orderBy("_r", "_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *block, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in weights]
-    )
-    joined = keyed.join(F.broadcast(offsets), block)
-    within = Window.partitionBy(*block).orderBy(value_col, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumns({f"{n}_cum": F.sum(w).over(within) + F.col(f"_o_{n}") for n, w in weights.items()})
-    return out.drop(*block, *[f"_o_{n}" for n in weights]), stats
+    rows = materialize(df.withColumn("_g", F.col(group_col).cast("string") if group_col else F.lit("_all")), "unordered")
+    aggs = [F.count(F.lit(1)).alias("_rows"), *[expr.alias(name) for name, expr in (extra_stats or {}).items()]]
+    stats = {r["_g"]: r for r in rows.groupBy("_g").agg(*aggs).collect()}
+    n_blocks = max(1, math.ceil(sum(r["_rows"] for r in stats.values()) / (rows_per_block or ROWS_PER_BLOCK)))
+    order = ["_g", *dict.fromkeys((value_col, id_col))]
+    blocks = materialize(rows.repartitionByRange(n_blocks, *order).withColumn("_block", F.spark_partition_id()), "ordered")
+    release(rows)
+    totals = blocks.groupBy("_g", "_block").agg(*[F.sum(c).alias(f"_t_{n}") for n, c in weights.items()])
+    before = Window.partitionBy("_g").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_g", "_block", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in weights])
+    # One row per block and group: a millionth of the rows.
+    placed = blocks.join(F.broadcast(offsets), ["_g", "_block"])
+    within = Window.partitionBy("_g", "_block").orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.withColumns({f"{n}_cum": F.sum(c).over(within) + F.col(f"_o_{n}") for n, c in weights.items()})
+    return Ordered(summed.drop("_g", "_block", *[f"_o_{n}" for n in weights]), stats, blocks)
 
 
 def exact_rank(
@@ -127,59 +76,42 @@ def exact_rank(
     id_col: str,
     group_col: str | None = None,
     rank_col: str = "rank",
-    n_ranges: int = DEFAULT_RANGES,
     extra_stats: Mapping[str, Column] | None = None,
-    max_rows_per_task: int | None = None,
-):
-    """Position 1..n of each row within its group in (value, id) order."""
-    out, stats = running_totals(
-        df, value_col, id_col, {rank_col: F.lit(1)}, group_col, n_ranges,
-        extra_stats=extra_stats, max_rows_per_task=max_rows_per_task,
-    )
-    return out.withColumnRenamed(f"{rank_col}_cum", rank_col), stats
+    rows_per_block: int | None = None,
+) -> tuple[DataFrame, dict[str, Row]]:
+    """Position 1..n of each row within its group in (value, id) order, and the statistics of every group."""
+    found = running_totals(df.withColumn("_one", F.lit(1)), value_col, id_col, {rank_col: "_one"}, group_col, extra_stats, rows_per_block)
+    return found.rows.drop("_one").withColumnRenamed(f"{rank_col}_cum", rank_col), found.stats
 
 
-def exact_quantiles(
-    long: DataFrame,
-    keys: Sequence[str],
-    value_col: str,
-    probs: Mapping[str, float],
-    max_rows_per_task: int | None = None,
-) -> DataFrame:
+def exact_quantiles(long: DataFrame, keys: Sequence[str], value_col: str, probs: Mapping[str, float]) -> DataFrame:
     """Exact quantiles with linear interpolation, per group of ``keys``.
 
     Values are counted per (group, value), so a repeated value is one row;
-    running counts in value order (range blocks when a group is large) give
-    each distinct value its rank interval, and the two order statistics
-    around ``q * (n - 1)`` are picked by a join with a small table of target
-    ranks.  No task holds a whole group's values, unlike a percentile buffer.
-    Returns one row per group present: the key columns and one column per
-    named probability.  The number of groups must be small (features x arms).
+    running counts in value order give each distinct value its rank interval,
+    and the two order statistics around ``q * (n - 1)`` are picked by a join with
+    a small table of target ranks.  No task holds a whole group's values, unlike
+    a percentile buffer.  Returns one row per group present: the key columns and
+    one column per named probability.  The number of groups must be small
+    (features x arms).
     """
     spark = long.sparkSession
     keys = list(keys)
     grp = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
     values = long.where(F.col(value_col).isNotNull()).withColumn("_grp", grp)
     counts = values.groupBy("_grp", *keys, F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    cum, stats = running_totals(
-        counts, "_v", "_v", {"_n": F.col("_c")}, group_col="_grp", extra_stats={"_total": F.sum("_c")},
-        max_rows_per_task=max_rows_per_task,
-    )
+    ordered = running_totals(counts, "_v", "_v", {"_n": "_c"}, group_col="_grp", extra_stats={"_total": F.sum("_c")})
     targets = []
-    for g, row in stats.items():
-        total = int(row["_total"] or 0)
-        if total == 0:
-            continue
+    for g, row in ordered.stats.items():
         for name, q in probs.items():
-            pos = q * (total - 1)
-            lo = int(math.floor(pos))
-            hi = int(math.ceil(pos))
-            targets.append((g, name, lo + 1, "lo", pos - lo))
-            targets.append((g, name, hi + 1, "hi", pos - lo))
+            pos = q * (row["_total"] - 1)
+            targets.append((g, name, math.floor(pos) + 1, "lo", pos - math.floor(pos)))
+            targets.append((g, name, math.ceil(pos) + 1, "hi", pos - math.floor(pos)))
     if not targets:
+        release(ordered.staged)
         return spark.createDataFrame([], ", ".join([f"`{k}` string" for k in keys] + [f"`{n}` double" for n in probs]))
     wanted = spark.createDataFrame(targets, "_grp string, _name string, _rank bigint, _side string, _frac double")
-    hit = cum.join(F.broadcast(wanted), "_grp").where(
+    hit = ordered.rows.join(F.broadcast(wanted), "_grp").where(
         (F.col("_n_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_n_cum"))
     )
     sides = hit.groupBy("_grp", *keys, "_name").agg(
@@ -188,4 +120,4 @@ def exact_quantiles(
         F.max("_frac").alias("_f"),
     )
     interpolated = sides.withColumn("_q", F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
-    return interpolated.groupBy(*keys).pivot("_name", list(probs)).agg(F.first("_q"))
+    return ordered.settled(interpolated.groupBy(*keys).pivot("_name", list(probs)).agg(F.first("_q")))

@@ -187,7 +187,7 @@ def test_quantile_bands(spark):
 def test_quantile_bands_match_brute_force(spark, monkeypatch):
     from holdfast.operators import ordering
 
-    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 50)  # force the range-block path
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 50)  # force the range-block path
     import random
 
     rnd = random.Random(7)
@@ -220,7 +220,7 @@ def test_exact_rank_with_heavy_ties_matches_sorting(spark):
         v = 42.0 if rnd.random() < 0.35 else round(rnd.lognormvariate(3, 1.5), 2)
         rows.append((g, v, rnd.randrange(10**12, 10**13)))
     df = spark.createDataFrame(rows, "g string, v double, id bigint").dropDuplicates(["g", "id"])
-    ranked, _ = exact_rank(df, "v", "id", group_col="g", n_ranges=16, max_rows_per_task=100)
+    ranked, _ = exact_rank(df, "v", "id", group_col="g", rows_per_block=100)
     got = {(r.g, r.id): r["rank"] for r in ranked.collect()}
     for grp in ("a", "b"):
         members = sorted((v, i) for (g, v, i) in {(r.g, r.v, r.id) for r in df.collect()} if g == grp)
@@ -228,7 +228,7 @@ def test_exact_rank_with_heavy_ties_matches_sorting(spark):
             assert got[(grp, i)] == pos
 
 
-def test_ks_statistic_same_on_both_paths(spark, monkeypatch):
+def test_ks_statistic_same_in_one_and_many_blocks(spark, monkeypatch):
     import random
 
     from holdfast.operators import ordering
@@ -238,7 +238,7 @@ def test_ks_statistic_same_on_both_paths(spark, monkeypatch):
             for f in ("a", "b") for _ in range(3000)]
     long = spark.createDataFrame(rows, "feature string, experiment_group string, value double")
     one = {r.feature: r.ks_stat for r in ks_statistics(long).collect()}
-    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 10)
     blocks = {r.feature: r.ks_stat for r in ks_statistics(long).collect()}
     assert one == pytest.approx(blocks)
     for f in ("a", "b"):
@@ -285,7 +285,7 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch):
     probs = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p99": 0.99}
     for limit in (None, 20):
         if limit:
-            monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", limit)
+            monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", limit)
         got = {(r.feature, r.experiment_group): r for r in ordering.exact_quantiles(df, ["feature", "experiment_group"], "value", probs).collect()}
         for (f, g), r in got.items():
             vals = np.array([v for ff, gg, v in rows if ff == f and gg == g and v is not None])
