@@ -51,10 +51,16 @@ def top_strata(balance: DataFrame, n: int = 15, key: str = "strata_key") -> Data
     )
 
 
-def top_ks_signals(ks: DataFrame, n: int = 15, by_statistic: bool = False) -> DataFrame:
-    """Lowest q-values, or largest statistics, scored ``-log10(max(q, 1e-12))``; a top-k report."""
-    first = F.col("ks_stat").desc() if by_statistic else F.col("fdr_q_value").asc()
-    w = Window.orderBy(first, F.col("feature").asc())
+def largest_ks_gaps(ks: DataFrame, n: int = 10) -> DataFrame:
+    """The features with the largest KS statistics, significant or not; a top-k report."""
+    w = Window.orderBy(F.col("ks_stat").desc(), F.col("feature").asc())
+    ranked = ks.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("rank", "feature", "ks_stat", "fdr_q_value", "ks_significant_0_05")
+
+
+def top_ks_signals(ks: DataFrame, n: int = 15) -> DataFrame:
+    """Lowest q-values, scored ``-log10(max(q, 1e-12))``; a top-k report."""
+    w = Window.orderBy(F.col("fdr_q_value").asc(), F.col("feature").asc())
     return (
         ks.where(F.col("fdr_q_value").isNotNull())
         .withColumn("rank", F.row_number().over(w).cast("int"))

@@ -52,24 +52,29 @@ def long_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (G
 # ---------------------------------------------------------------- SRM
 
 
+def srm_chi2(control: Column, test: Column, share: float) -> Column:
+    """Chi-square of two group counts against the control share; NULL without units."""
+    c, t = control.cast("double"), test.cast("double")
+    total = c + t
+    exp_c, exp_t = total * F.lit(share), total * F.lit(1.0 - share)
+    return F.when(total > 0, (c - exp_c) ** 2 / exp_c + (t - exp_t) ** 2 / exp_t)
+
+
 def srm_check(df: DataFrame, share: float, group_col: str = GROUP) -> DataFrame:
     """One row: group counts and shares, chi-square and its p-value; other labels ignored."""
     g = F.col(group_col)
-    p = float(share)
     counts = df.agg(
         F.count_if(g == CONTROL).cast("bigint").alias("control_count"),
         F.count_if(g == TEST).cast("bigint").alias("test_count"),
     )
     c, t = F.col("control_count").cast("double"), F.col("test_count").cast("double")
     total = c + t
-    exp_c, exp_t = total * F.lit(p), total * F.lit(1.0 - p)
-    chi2 = F.when(total > 0, (c - exp_c) ** 2 / exp_c + (t - exp_t) ** 2 / exp_t)
     out = counts.select(
         "control_count",
         "test_count",
         F.when(total > 0, c / total).otherwise(F.lit(0.0)).alias("control_share"),
         F.when(total > 0, t / total).otherwise(F.lit(0.0)).alias("test_share"),
-        chi2.alias("chi2"),
+        srm_chi2(c, t, float(share)).alias("chi2"),
     )
     return out.withColumn("p_value", F.when(F.col("chi2").isNotNull(), srm_p_value_udf(F.col("chi2"))))
 

@@ -10,6 +10,8 @@ steps share one hash partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +109,28 @@ def eligible_ids(
     return ids.distinct().select(F.col(ID).cast("bigint").alias("subs_id"))
 
 
+def eligible_by_month(
+    state: DataFrame,
+    packs: DataFrame,
+    dictionary: DataFrame,
+    rules: EligibilityRules = EligibilityRules(),
+) -> DataFrame:
+    """Distinct (dt, subs_id) eligible in each month, for all months that the state table has an end of.
+
+    The same rules as ``eligible_ids``, with the month's bounds taken from each
+    row, so the number of scans does not grow with the number of months.
+    """
+    day = lambda d: F.timestamp_seconds(F.unix_date(d) * F.lit(86400).cast("long"))
+    ends = state.where(F.col("eff_dt") == F.last_day("eff_dt")).withColumn("dt", F.trunc("eff_dt", "month"))
+    rows = ends.where((F.col("subs_termination_time") >= day(F.date_add("dt", 1))) & category_allowed(rules))
+    rows = exclude_operator(rows.select("dt", "eff_dt", ID, "subs_msisdn"), dictionary, rules).select("dt", "eff_dt", ID).distinct()
+    forever = F.lit(dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc))
+    held = packs.where(F.col("package_code") == F.lit(rules.excluded_package))
+    held = held.groupBy(ID).agg(F.max(F.coalesce("subspack_deactivated_at", forever)).alias("_held_until"))
+    free = F.col("_held_until").isNull() | (F.col("_held_until") <= day(F.col("eff_dt")))
+    return rows.join(held, ID, "left").where(free).select("dt", F.col(ID).cast("bigint").alias("subs_id"))
+
+
 def eligibility_funnel(
     state: DataFrame,
     packs: DataFrame,

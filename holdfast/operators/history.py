@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXISTING = (
@@ -39,13 +39,50 @@ def latest_assignment(
         rows = rows.where(F.col("assignment_dt") != F.lit(exclude_month))
     w = Window.partitionBy("subs_id").orderBy(
         F.col("assignment_dt").desc_nulls_last(),
-        F.col("created_at").desc_nulls_last(),
-        F.col("experiment_group").asc_nulls_last(),
-        F.col("split_hash").asc_nulls_last(),
+        *newest_first(),
     )
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def newest_first() -> list[Column]:
+    """Order of a subscriber's ledger rows of one month: the last written one counts."""
+    return [F.col("created_at").desc_nulls_last(), F.col("experiment_group").asc_nulls_last(), F.col("split_hash").asc_nulls_last()]
+
+
+def assignment_per_month(ledger: DataFrame) -> DataFrame:
+    """The ledger row that counts for each subscriber and assignment month."""
+    w = Window.partitionBy("subs_id", "assignment_dt").orderBy(*newest_first())
+    return ledger.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def month_history(ledger: DataFrame, present: DataFrame, group: str = "control") -> DataFrame:
+    """Per assignment month: subscribers first seen then, and how many are still ``present`` (subs_id) and still in ``group``.
+
+    The first and the newest row of a subscriber come from one aggregate over
+    the ledger; a subscriber counts in the month of its first row only.
+    """
+    # descending keys as negated numbers, so that equal rows go to the smallest group in both orders
+    back = lambda c, number: -F.coalesce(number(F.col(c)), F.lit(-(1 << 62)))
+    first = F.min(F.struct("assignment_dt", "created_at", "experiment_group"))
+    newest = F.min(F.struct(back("assignment_dt", F.unix_date), back("created_at", F.unix_micros), F.col("experiment_group")))
+    subs = ledger.groupBy("subs_id").agg(first.alias("first"), newest["experiment_group"].alias("now"))
+    here = present.select("subs_id").distinct().withColumn("_here", F.lit(True))
+    flags = subs.join(here, "subs_id", "left").select(
+        F.col("first.assignment_dt").alias("assignment_dt"),
+        (F.col("first.experiment_group") == group).alias("was"),
+        F.coalesce("_here", F.lit(False)).alias("here"),
+        (F.col("now") == group).alias("is"),
+    )
+    counts = flags.groupBy("assignment_dt").agg(
+        F.count(F.lit(1)).alias("first_seen_subs"),
+        F.count_if("was").alias("first_control_subs"),
+        F.count_if("here").alias("still_present_subs"),
+        F.count_if(F.col("was") & F.col("here") & F.col("is")).alias("still_control_subs"),
+    )
+    names = counts.columns[1:]
+    return ledger.select("assignment_dt").distinct().join(counts, "assignment_dt", "left").select("assignment_dt", *[F.coalesce(c, F.lit(0)).alias(c) for c in names])
+
+
 def control_members(ledger: DataFrame, group: str = "control") -> DataFrame:
     """Subscribers whose newest row over all months is in ``group``."""
     return latest_assignment(ledger).where(F.col("experiment_group") == F.lit(group))

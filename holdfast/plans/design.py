@@ -368,6 +368,14 @@ def split_validation_study(spark: SparkSession, tables_dir: str, report_month=RE
     )
 
 
+def largest_ks_gaps(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """The ten balance features on which the design split's groups differ most."""
+    split = workspace.materialize(study_split(spark, tables_dir, report_month, settings), "study-split")
+    gaps = balance.largest_ks_gaps(checks.ks_checks(split, settings.ks_features, settings.ks_alpha, settings.ks_exact_max_n))
+    workspace.release(split)
+    return gaps
+
+
 def design_comparison_long(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
     """The design comparison as (design, metric, value) rows, for dashboards."""
     return compare_designs_long(compare_designs(spark, tables_dir, report_month))

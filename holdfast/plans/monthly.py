@@ -28,7 +28,7 @@ from ..operators.dedup import assert_unique
 from ..settings import SLICE_FEATURES, SplitSettings
 from ..sources import ledger as ledger_io
 from ..sources import workspace, writers
-from ..sources.tables import read_table, table_path
+from ..sources.tables import HOLDOUT_LEDGER, read_table, table_path
 from . import assignment, common
 from .checks import gate
 from .common import FIRST_MONTH, REPORT_MONTH, month_of
@@ -221,6 +221,12 @@ def monthly_holdout_run(spark: SparkSession, tables_dir: str, report_month=REPOR
     return run_month(spark, tables_dir, report_month, ledger_path, dry_run=dry_run).output
 
 
+def monthly_run_dry(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, ledger_path: str | None = None, reports_dir: str | None = None) -> DataFrame:
+    """The month's assignments as a real run would return them, gated and reported, with the ledger left as it is."""
+    path = ledger_path or table_path(tables_dir, HOLDOUT_LEDGER)
+    return run_month(spark, tables_dir, report_month, path, reports_dir, dry_run=True).output
+
+
 def ledger_initial_load(spark: SparkSession, tables_dir: str, report_month=FIRST_MONTH, ledger_path: str | None = None) -> DataFrame:
     """First run into an empty ledger: every eligible subscriber is new."""
     path = ledger_path or workspace.new_work_dir(spark, "ledger")

@@ -7,11 +7,12 @@ the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructType
 
 SUBSCRIBER_MONTH = "subscriber_month"
 SUBS_STATE = "subs_state"
@@ -31,6 +32,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with the same schema when nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def add_new_rows(rows: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet, and return the whole table.
+
+    What the table holds is never changed.  A run that stopped half way is completed by
+    the next one, which adds just what is missing.
+    """
+    held = read_if_present(rows.sparkSession, path, rows.schema).select(*keys)
+    new = rows.join(held, list(keys), "left_anti").select(*rows.columns)
+    new.repartition(partition_by, *keys).write.mode("append").partitionBy(partition_by).parquet(path)
+    return read_if_present(rows.sparkSession, path, rows.schema).select(*rows.columns)
+
+
 def require_columns(df: DataFrame, required: Mapping[str, type | tuple[type, ...]], what: str = "input") -> None:
     """Fail early, naming every problem, when columns are absent or of an unusable type.
 

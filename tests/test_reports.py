@@ -58,5 +58,6 @@ def test_top_signals_by_q_value_or_statistic(spark):
     )
     by_q = balance.top_ks_signals(ks, 2).orderBy("rank").collect()
     assert [(r.feature, round(r.score, 6)) for r in by_q] == [("y", 12.0), ("x", 2.0)]
-    by_stat = balance.top_ks_signals(ks, 2, by_statistic=True).orderBy("rank").collect()
-    assert [r.feature for r in by_stat] == ["z", "x"]
+    table = ks.where("ks_stat is not null").withColumn("ks_significant_0_05", F.col("fdr_q_value") < 0.05)
+    by_stat = balance.largest_ks_gaps(table.unionByName(table.limit(1).selectExpr("'no q' as feature", "null as fdr_q_value", "0.3D as ks_stat", "null as ks_significant_0_05")), 3)
+    assert [(r["rank"], r.feature) for r in by_stat.orderBy("rank").collect()] == [(1, "z"), (2, "no q"), (3, "x")]
