@@ -4,7 +4,7 @@ Documents are sets of word shingles.  Every tree starts by dealing the
 documents to nodes by one minwise token, so similar sets tend to stay together:
 a pair at the threshold shares no first node of ``TREES`` trees less than once
 in a million times.  A small node is compared exhaustively.  A large one
-compares all its members with two of them, its hubs, and branches once more,
+compares all its members with one of them, its hub, and branches once more,
 which connects most groups of copies by a few comparisons a document.
 
 First nodes that are large and still hold documents of different components may
@@ -45,6 +45,8 @@ LEVELS = 2
 COUNT_BITS = 20
 #: Documents of one shingle that a task holds against as many others.
 BLOCK = 2048
+#: Ids that are sent to all tasks at most, 8 bytes each.
+SENT_IDS = 2_000_000
 #: Of 64 one-bit tokens 8 differ on average at the threshold; 14 more are over five standard deviations.
 SKETCH_BITS = 22
 
@@ -108,17 +110,18 @@ def _alike(a: str, b: str) -> Column:
 
 
 def _members(rows: DataFrame) -> DataFrame:
-    """Rows of nodes with company, with the node's size and its two hubs, which are random members."""
-    mask = F.xxhash64("node")
-    order = F.col("doc_id").bitwiseXOR(mask)
-    hubs = F.array(F.min(order).bitwiseXOR(mask), F.max(order).bitwiseXOR(mask))
-    nodes = rows.groupBy("node").agg(F.count("*").alias("size"), hubs.alias("hubs")).where("size > 1")
+    """Rows of nodes with company, with the node's size and its hub, the first document.
+
+    Similar documents meet the same hub in most trees, so a group of copies has
+    about one candidate a document, however many trees there are.
+    """
+    nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("hub")).where("size > 1")
     return rows.join(nodes, "node")
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    """Candidates a > b: all pairs of small nodes, and members with the hubs in large ones."""
-    partners = members.where((F.col("size") <= SMALL_NODE) | F.array_contains("hubs", F.col("doc_id")))
+    """Candidates a > b: all pairs of small nodes, and members with the hub in large ones."""
+    partners = members.where((F.col("size") <= SMALL_NODE) | (F.col("hub") == F.col("doc_id")))
     small = F.col("a.size") <= SMALL_NODE
     apart = F.when(small, F.col("a.doc_id") > F.col("b.doc_id")).otherwise(F.lit(True)) & (F.col("a.component") != F.col("b.component"))
     met = members.alias("a").join(partners.alias("b"), (F.col("a.node") == F.col("b.node")) & apart & _alike("a", "b"))
@@ -136,6 +139,15 @@ def _branch(members: DataFrame, described: DataFrame, level: int) -> DataFrame:
     return dealt.select(F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node"), "doc_id", "component", "n", "sketch")
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets (doc_id, hashes) of the documents with these ids.
+
+    Up to ``SENT_IDS`` ids are sent to the texts, so that no text is shuffled for it.
+    """
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    return materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "sets")
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(text.as_py()).tobytes() for text in batch.column(1)]
@@ -175,8 +187,8 @@ def connect(pairs: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
     unconnected is then confirmed in full.
     """
     pairs = materialize(_across(pairs, found), "open-candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "sets")
+    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
+    sets = _sets_of(docs, ends)
     tried = pairs
     for choice in ("closest", "closest", "all"):
         if choice == "closest":
@@ -193,7 +205,7 @@ def connect(pairs: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
             release(old, merged)
         release(links)
         tried = _across(pairs.select("a", "b", "gap"), found)
-    release(sets, pairs)
+    release(sets, ends, pairs)
     return found
 
 
@@ -250,7 +262,7 @@ def exact_candidates(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
     The largest component of a shingle's documents is only held against the
     others, never against itself, and common shingles are dealt out in blocks.
     """
-    sets = materialize(docs.select("doc_id", "text").join(unsettled, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "unsettled-sets")
+    sets = _sets_of(docs, unsettled.select("doc_id"))
     sizes = unsettled.groupBy("component").agg(F.count("*").alias("members"))
     known = materialize(unsettled.join(sizes, "component"), "unsettled")
     postings = materialize(_postings(sets).join(known, "doc_id"), "postings")
