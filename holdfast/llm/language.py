@@ -15,11 +15,11 @@ whole texts count, however long.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ EPOCHS = 4
 #: Learning rate and its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.02, 0.01
 _FACTOR = np.uint32(2654435761)
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,8 @@ usual shape.
 Defined cases: a null text stays null; numbers that fail their check (a card's
 check digit, an address part over 255, a day that doesn't exist, a social
 security number never given out) are left alone; dates with slashes are read day
-first, and month first where only that gives a day; other columns pass through unchanged.
+first, and month first where only that gives a day; other columns pass through unchanged,
+but for one named ``n_replaced``, which is replaced.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-SECRET = r"(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|api_key|token)\s*[=:]\s*\"?[A-Za-z0-9_/+-]{8,}\"?)"
+#: Possessive, because a group that may be given back takes a stack frame for every round.
+MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+#: Without quotes a credential has a digit or a capital after a small letter; ordinary words have neither.
+SECRET = (
+    r"(?:AKIA[A-Z0-9]{16}|(?i:password|passwd|secret|api_key|token)\s*[=:]\s*"
+    r"(?:\"[A-Za-z0-9_/+-]{8,}\"?|(?=[A-Za-z_/+-]*\d|[A-Za-z0-9_/+-]*[a-z][A-Z])[A-Za-z0-9_/+-]{8,}\"?))"
+)
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})"
 PHONE = r"\+?\d{1,3}[ .-]\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\(\d{3}\) ?\d{3}[.-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
@@ -205,7 +211,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     The text is cut at the matches and joined again around their pseudonyms.
     """
-    names = docs.columns
+    names = [c for c in docs.columns if c != "n_replaced"]
     found = F.when(F.col(text).rlike(HINT), F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))).otherwise(F.array().cast("array<string>"))
     cut = docs.withColumn("_found", found).withColumn("_between", F.when(F.size("_found") > 0, F.split(text, FOUND, -1)))
     replaced = cut.withColumn("_new", F.transform("_found", lambda found: pseudonym(found, key)))

@@ -6,7 +6,8 @@ applied later by a single bit test, and policies can be changed, compared and
 ablated without reading any text again.
 
 Defined cases: a null or blank text has zero words and fails ``few_words``;
-repeated rows are judged one by one; other columns pass through unchanged.
+repeated rows are judged one by one; other columns pass through unchanged, but for
+those named like a measurement, which it replaces.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def _repeated_words(windows: str) -> Column:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by the measurements of ``MEASURES`` (all long)."""
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c != text and c not in MEASURES]
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\x0b\x0c\r"))) > 0)
     left = lambda pattern: F.length(body) - F.length(F.regexp_replace(body, pattern, ""))

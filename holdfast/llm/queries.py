@@ -7,6 +7,7 @@ that accuracy can be measured on rows the models have never seen.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +97,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "rate", "copies")
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
-    """Every document with its personal data replaced; keep a production key out of the code."""
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    The key comes from the setting ``spark.holdfast.pseudonyms.key``.  Without it every
+    run draws its own, so equal values are linked within the run only.
+    """
+    key = key or spark.conf.get("spark.holdfast.pseudonyms.key", None) or secrets.token_hex(16)
     return pseudonyms.pseudonymise(documents(spark, tables_dir, "doc_id", "text"), key)
 
 

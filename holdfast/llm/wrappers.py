@@ -12,7 +12,7 @@ before anything is shuffled, so a host with a third of all pages sends a few
 small wrappers.
 
 Defined cases: null, empty and tagless html give their own text or none; markup
-that never closes is closed where the next block begins; pages with a null url
+that never closes is closed where the next block begins; an unfinished tag at the end is text; pages with a null url
 share a wrapper; whole pages count, however long.
 """
 
@@ -22,6 +22,7 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,22 +33,28 @@ from holdfast.llm.url_reputation import url_host
 from holdfast.sources.workspace import materialize
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script style template noscript iframe noembed noframes xmp svg math object canvas head title select textarea"
+HIDDEN = "script style template noscript iframe noembed noframes xmp svg object canvas head title select textarea"
 #: Elements whose content is no markup and ends at their own closing tag only.
 RAW = "script style textarea title iframe noembed noframes xmp"
 #: Elements around navigation, notices and other furniture.
 FURNITURE = "nav header footer aside form button dialog menu"
-#: Words in a class, id or role that mark furniture.
+#: Elements of running text, which no class, id or role turns into furniture.
+TEXT = "h1 h2 h3 h4 h5 h6 p li dt dd tr td th pre blockquote figcaption caption"
+#: Words that mark furniture where a class, id or role consists of them and of words for places.
 MARKS = (
     "ad ads advert advertisement banner promo sponsored sponsor cookie cookies consent notice notices alert popup modal "
     "comment comments respond disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs share sharing social related recommended "
     "newsletter subscribe signup login search footer header toolbar pagination pager widget masthead complementary contentinfo"
 )
-INLINE = "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+PLACES = "site page main top bottom left right global primary secondary box bar area section block wrap wrapper container inner content list item items links text form button"
+INLINE = "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+INLINE += "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd"
 VOID = "area base col embed hr input link meta param source track"
 ARTICLE = ("article", "main")
 #: Elements that no class, id or role turns into furniture.
 WHOLE = ("html", "body", *ARTICLE)
+#: Elements nested deeper than this give their text to the one at this depth.
+DEEPEST = 100
 #: Share of the host's data from which a part is its main one, whatever its class says.
 MOST = 0.8
 #: A host's wrappers from so many tasks are merged before its final merge.
@@ -57,7 +64,12 @@ UNCLOSED = "p li dt dd tr td th option"
 
 _CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW.split()}
 _HIDDEN, _FURNITURE, _MARKS, _INLINE, _VOID, _UNCLOSED = (frozenset(s.split()) for s in (HIDDEN, FURNITURE, MARKS, INLINE, VOID, UNCLOSED))
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
+_UNMARKED, _FURNISHED = frozenset((*WHOLE, *TEXT.split())), _MARKS | frozenset(PLACES.split())
+_PARTS = r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(%s)>|<[!?][^>]*+>|([^<]++|<)"""
+_TOKEN = re.compile(_PARTS % r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""", re.S)
+#: For pages with a quote that never closes: tags end at the next bracket.
+_UNQUOTED = re.compile(_PARTS % "[^>]*+", re.S)
+_TAG = re.compile("</?[a-zA-Z]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLASS = re.compile(_NAMES.pattern.replace("class|id|role", "class"), re.I)
 _DIGIT = re.compile(r"\d")
@@ -73,6 +85,12 @@ class Node:
         self.tag, self.label, self.parts = tag, label, []
 
 
+def _is_furniture(name: str) -> bool:
+    """Whether a class, id or role says furniture and nothing else: cookie-notice does, notice-period doesn't."""
+    words = _WORDS.findall(name.lower())
+    return not _MARKS.isdisjoint(words) and _FURNISHED.issuperset(words)
+
+
 def parse(page: str) -> Node:
     """The block elements of a page with their texts; furniture keeps its mark in the label as ``!``."""
     root = Node("", "")
@@ -85,8 +103,12 @@ def parse(page: str) -> Node:
             if words:
                 stack[-1].parts.append(words)
 
-    at = 0
-    while token := _TOKEN.search(page, at):
+    at, last, tokens, opened = 0, page.rfind(">"), _TOKEN, Counter()
+    while at <= last:
+        token = tokens.match(page, at)
+        if token[4] == "<" and _TAG.match(page, at):
+            tokens = _UNQUOTED
+            token = tokens.match(page, at)
         at = token.end()
         closes, tag, attributes, words = token.groups()
         if tag is None:
@@ -107,9 +129,10 @@ def parse(page: str) -> Node:
             continue
         end_block()
         if closes:
-            if any(node.tag == tag for node in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            while opened[tag]:
+                opened[stack[-1].tag] -= 1
+                if stack.pop().tag == tag:
+                    break
             continue
         if tag in _HIDDEN and tag != "head":
             if not attributes.endswith("/"):
@@ -118,14 +141,21 @@ def parse(page: str) -> Node:
         if tag in _VOID:
             continue
         if stack[-1].tag == "p" or (tag in _UNCLOSED and stack[-1].tag == tag):
-            stack.pop()
-        names = [a or b or c for a, b, c in _NAMES.findall(attributes)]
-        marked = tag in _FURNITURE or (tag not in WHOLE and any(w in _MARKS for name in names for w in _WORDS.findall(name.lower())))
+            opened[stack.pop().tag] -= 1
+        names = [name for a, b, c in _NAMES.findall(attributes) for name in (a or b or c).split()]
+        marked = tag in _FURNITURE or (tag not in _UNMARKED and any(map(_is_furniture, names)))
         kind = _CLASS.search(attributes) if tag not in WHOLE else None
         stable = [w for w in (kind[1] or kind[2] or kind[3] or "").split() if not _DIGIT.search(w)] if kind else []
         node = Node(tag, tag + "".join(f".{name}" for name in stable[:1]) + "!" * marked)
-        stack[-1].parts.append(node)
+        if len(stack) < DEEPEST:
+            stack[-1].parts.append(node)
+        else:
+            node.parts = stack[-1].parts
         stack.append(node)
+        opened[tag] += 1
+    if skip is None:
+        # No tag can follow the last bracket.
+        text.append(page[at:].split("<!--")[0])
     end_block()
     return root
 
