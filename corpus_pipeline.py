@@ -8,6 +8,7 @@ so a stage starts from stored data, whatever executors are lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules
 from holdfast.llm.queries import rank_file
@@ -21,8 +22,9 @@ def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    ledger = quality_rules.record(quality_rules.measure(docs.withColumn("_text", docs["text"]), "_text"))
-    return ledger.where(quality_rules.passes("full")).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    ledger = quality_rules.record(quality_rules.measure(whole))
+    return ledger.where(quality_rules.passes("full")).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
