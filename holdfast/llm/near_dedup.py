@@ -7,7 +7,7 @@ in a million times.  A small node is compared exhaustively.  A large one
 compares all its members with one of them, its hub, and branches once more,
 which connects most groups of copies by a few comparisons a document.
 
-First nodes that are large and still hold documents of different components may
+Last nodes that are still large and hold documents of different components may
 hide more links.  Their members go to an exact prefix-filter join on the full
 sets: a similar pair shares one of the rarest shingles of both.
 
@@ -41,6 +41,8 @@ TREES = 12
 SMALL_NODE = 16
 #: Depth of the trees; what still shares a large node then is left to the exact join.
 LEVELS = 2
+#: Ways on from a large node: a pair at the threshold parts on all of them once in 64 times.
+PATHS = 3
 #: Shingles are counted in so many groups, by their first bits, to tell rare ones.
 COUNT_BITS = 20
 #: Documents of one shingle that a task holds against as many others.
@@ -130,10 +132,9 @@ def _pairs(members: DataFrame) -> DataFrame:
 
 
 def _branch(members: DataFrame, described: DataFrame, level: int) -> DataFrame:
-    """Deal the members of large nodes to new nodes by one or two more tokens that the node chooses."""
+    """Deal the members of large nodes to new nodes, once by each of ``PATHS`` more tokens that the node chooses."""
     choice = lambda n: F.pmod(F.xxhash64("node", F.lit(level), F.lit(n)), F.lit(TOKENS)).cast("int")
-    second = (F.pmod(F.xxhash64("node", F.lit(level)), F.lit(3)) == 0)
-    chosen = F.when(second, F.array(choice(1), choice(2))).otherwise(F.array(choice(1)))
+    chosen = F.array(*map(choice, range(PATHS)))
     large = members.where(F.col("size") > SMALL_NODE).select("node", "doc_id", "component", "n", "sketch")
     dealt = large.join(described.select("doc_id", "tokens"), "doc_id").withColumn("at", F.explode(chosen))
     return dealt.select(F.xxhash64("node", "at", F.get("tokens", F.col("at"))).alias("node"), "doc_id", "component", "n", "sketch")
@@ -295,16 +296,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one_each = materialize(described.join(classes, described["doc_id"] == classes["class_id"], "left_semi").drop("set_id"), "representatives")
     trees = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
     rows = one_each.select("doc_id", F.col("doc_id").alias("component"), "n", "sketch", trees).select(F.xxhash64("tree", "token").alias("node"), "doc_id", "component", "n", "sketch")
-    candidates, firsts = [], None
+    candidates = []
     for level in range(1, LEVELS + 1):
         members = materialize(_members(rows), "nodes")
-        firsts = members if level == 1 else firsts
         candidates.append(materialize(_pairs(members).distinct(), "candidates"))
         rows = _branch(members, one_each, level)
     found = one_each.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
     found = connect(reduce(DataFrame.union, candidates).distinct(), docs, found)
     release(*candidates)
-    unsettled = materialize(_unconnected(firsts, found).select("doc_id", "component", "n", "sketch").distinct(), "unsettled")
+    unsettled = materialize(_unconnected(members, found).select("doc_id", "component", "n", "sketch").distinct(), "unsettled")
     if not unsettled.isEmpty():
         pairs = exact_candidates(docs, unsettled)
         found = connect(pairs, docs, found)
