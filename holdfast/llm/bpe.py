@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 
 #: How the vocabulary expects text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000
+#: Pieces of text whose ids are remembered, up to this length; twice as many at times.
+REMEMBERED, REMEMBERED_CHARS = 50_000, 64
 #: Longest text cut at once; longer ones are cut in pieces that end before white space.
 PIECE_CHARS = 1 << 20
 
@@ -87,13 +88,15 @@ class PerfectHash:
 
 
 class Memory(dict):
-    """What a function gave for the last keys, at least ``size`` of them; a missing key is worked out on first use."""
+    """What a function gave for the last short keys, at least ``size`` of them; a missing key is worked out on first use."""
 
     def __init__(self, work: Callable[[str], bytes], size: int) -> None:
         super().__init__()
         self.work, self.size, self.older = work, size, {}
 
     def __missing__(self, key: str) -> bytes:
+        if len(key) > REMEMBERED_CHARS:
+            return self.work(key)
         if len(self) >= self.size:
             self.older = dict(self)
             self.clear()
