@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 
 #: How the vocabulary expects text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of text whose ids are remembered, up to this length; twice as many at times.
-REMEMBERED, REMEMBERED_CHARS = 50_000, 64
+#: Words, and parts of them, whose ids are remembered up to a length; twice as many at times.
+REMEMBERED, REMEMBERED_PARTS, REMEMBERED_CHARS = 200_000, 50_000, 64
 #: Longest text cut at once; longer ones are cut in pieces that end before white space.
 PIECE_CHARS = 1 << 20
 
@@ -111,7 +111,7 @@ class Encoder:
     def __init__(self, tokens: list[bytes], whole: PerfectHash) -> None:
         self.tokens, self.whole = tokens, whole
         self.words = Memory(self.word, REMEMBERED)
-        self.pieces = Memory(lambda piece: self.merge(piece.encode()), REMEMBERED)
+        self.pieces = Memory(lambda piece: self.merge(piece.encode()), REMEMBERED_PARTS)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.packed = [rank.to_bytes(4, "little") for rank in range(len(tokens))]
         self.cut = regex.compile(SPLIT_PATTERN).findall
