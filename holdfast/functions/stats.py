@@ -37,6 +37,39 @@ def srm_p_value_udf(chi2: pd.Series) -> pd.Series:
     return chi2.map(lambda v: np.nan if pd.isna(v) else srm_p_value(float(v))).astype("float64")
 
 
+# ---------------------------------------------------------------- Fisher
+
+
+def fisher_p_value(control_n: int, test_n: int, control_hits: int, test_hits: int) -> float:
+    """Two-sided exact test that two groups have the same rate.
+
+    Given the totals, the control hits are hypergeometric; the p-value is the
+    summed probability of all outcomes no likelier than the one seen.  Outcomes
+    are weighed relative to the likeliest.  Those more than 45 standard deviations
+    and 5,000 hits away from it have a probability of zero in double precision.
+    """
+    hits, total = control_hits + test_hits, control_n + test_n
+    low, high = max(0, hits - test_n), min(hits, control_n)
+    mode = min(high, max(low, (hits + 1) * (control_n + 1) // (total + 2)))
+    spread = math.sqrt(hits / total * (total - hits) / total * control_n / total * test_n) if total else 0.0
+    reach = int(45 * spread) + 5000
+    if abs(control_hits - mode) > reach:
+        return 0.0
+    low, high = max(low, mode - reach), min(high, mode + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log(control_n - k) + np.log(hits - k) - np.log(k + 1) - np.log(test_n - hits + k + 1)
+    logs = np.concatenate(([0.0], np.cumsum(steps)))
+    weights = np.exp(logs - logs[mode - low])
+    unlikely = weights <= weights[control_hits - low] * (1 + 1e-7)
+    return float(min(1.0, weights[unlikely].sum() / weights.sum()))
+
+
+@pandas_udf(DoubleType())
+def fisher_p_value_udf(control_n: pd.Series, test_n: pd.Series, control_hits: pd.Series, test_hits: pd.Series) -> pd.Series:
+    rows = zip(control_n, test_n, control_hits, test_hits)
+    return pd.Series([fisher_p_value(*map(int, row)) for row in rows], dtype="float64")
+
+
 # ---------------------------------------------------------------- exact two-sample KS
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import srm_p_value_udf
+from ..functions.keys import MISSING
+from ..functions.stats import fisher_p_value_udf, srm_p_value_udf
 from .asof import as_of_join
-from .checks import CONTROL, TEST, srm_chi2
+from .checks import CONTROL, TEST, bh_qvalues, srm_chi2
 from .history import assignment_per_month
 
 PAIR = ("campaign_id", "subs_id")
@@ -74,6 +76,32 @@ def campaign_effects(outcomes: DataFrame, campaigns: DataFrame, share: float = 0
     })
 
 
+def segment_effects(outcomes: DataFrame, columns: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """Effect on churn per campaign, column and level that both groups have, with Fisher's exact test.
+
+    ``outcomes`` has one row per campaign and subscriber with its group, ``churned``
+    and the segment ``columns``.  q-values correct for all segments of a campaign.
+    """
+    group, churned = F.col("experiment_group"), F.col("churned")
+    levels = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in columns]
+    # equal subscribers are counted before they are multiplied by the number of columns
+    alike = outcomes.groupBy("campaign_id", *levels).agg(
+        F.count_if(group == CONTROL).alias("control_n"),
+        F.count_if(group == TEST).alias("test_n"),
+        F.count_if((group == CONTROL) & churned).alias("control_churned"),
+        F.count_if((group == TEST) & churned).alias("test_churned"),
+    )
+    counts = ["control_n", "test_n", "control_churned", "test_churned"]
+    segments = alike.unpivot(["campaign_id", *counts], list(columns), "feature", "level")
+    segments = segments.groupBy("campaign_id", "feature", "level").agg(*[F.sum(c).alias(c) for c in counts])
+    both = segments.where((F.col("control_n") > 0) & (F.col("test_n") > 0)).withColumns({
+        "effect": F.col("test_churned") / F.col("test_n") - F.col("control_churned") / F.col("control_n"),
+        "p_value": fisher_p_value_udf(*counts),
+    })
+    found = bh_qvalues(both, within=("campaign_id",))
+    return found.withColumn("reduces_churn", (F.col("fdr_q_value") < alpha) & (F.col("effect") < 0))
+
+
 def find_subscribers(audience: DataFrame, live: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Audience rows with their subscriber, and those without exactly one.
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import campaigns, eligibility, history
+from ..operators import campaigns, eligibility, history, program
 from ..operators.asof import as_of_join
 from ..operators.dedup import one_row_per_key
-from ..settings import KS_FEATURES, SplitSettings
+from ..settings import KS_FEATURES, SEGMENT_COLUMNS, SplitSettings
 from ..sources import workspace
 from ..sources.tables import CAMPAIGN_AUDIENCE, SUBS_STATE, add_new_rows, nan_to_null, read_table
 from . import common
@@ -19,6 +21,14 @@ from .common import REPORT_MONTH, month_of
 LAUNCH_SCHEMA = "campaign_id bigint, subs_id bigint, role string, current_ctn string, matched_by string"
 
 
+def with_earlier_features(spark: SparkSession, tables_dir: str, treated: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``treated`` with ``features`` of the newest snapshot row not after ``start``, and its month as ``snapshot_dt``."""
+    audience, snap = read_table(spark, tables_dir, CAMPAIGN_AUDIENCE), common.snapshot(spark, tables_dir)
+    rows = one_row_per_key(snap.join(audience.select("subs_id").distinct(), "subs_id", "left_semi").select(*snap.columns), ["dt", "subs_id"])
+    known = nan_to_null(rows.select("subs_id", "dt", F.col("dt").alias("snapshot_dt"), *features))
+    return as_of_join(treated, known, "subs_id", "start", "dt", ["snapshot_dt", *features])
+
+
 def treatment_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Who was targeted and who was held out in each campaign, with the features known before it.
 
@@ -26,11 +36,8 @@ def treatment_history(spark: SparkSession, tables_dir: str, history_path: str |
     are new to a campaign and never changes a row, so the table stays what was
     known when each subscriber was first added.  Returns the whole table.
     """
-    audience, snap = read_table(spark, tables_dir, CAMPAIGN_AUDIENCE), common.snapshot(spark, tables_dir)
-    treated = campaigns.treated(audience, common.ledger_table(spark, tables_dir))
-    rows = one_row_per_key(snap.join(audience.select("subs_id").distinct(), "subs_id", "left_semi").select(*snap.columns), ["dt", "subs_id"])
-    features = nan_to_null(rows.select("subs_id", "dt", F.col("dt").alias("snapshot_dt"), *KS_FEATURES))
-    known = as_of_join(treated, features, "subs_id", "start", "dt", ["snapshot_dt", *KS_FEATURES])
+    treated = campaigns.treated(read_table(spark, tables_dir, CAMPAIGN_AUDIENCE), common.ledger_table(spark, tables_dir))
+    known = with_earlier_features(spark, tables_dir, treated, KS_FEATURES)
     record = known.select(*campaigns.PAIR, "experiment_group", "assignment_dt", "first_added_at", "snapshot_dt", *KS_FEATURES)
     return add_new_rows(record, history_path or workspace.new_work_dir(spark, "treatment-history"), campaigns.PAIR, "campaign_id")
 
@@ -49,6 +56,24 @@ def campaign_effect_report(spark: SparkSession, tables_dir: str, report_month=RE
     return campaigns.campaign_effects(outcomes, read_table(spark, tables_dir, CAMPAIGN_AUDIENCE), settings.control_share)
 
 
+def campaign_segment_effects(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """For whom each campaign works: its effect on churn within every level of the targeting columns.
+
+    Levels are those known before the campaign.  Subscribers without an earlier
+    snapshot row are left out.
+    """
+    known = with_earlier_features(spark, tables_dir, campaign_outcomes(spark, tables_dir, report_month), SEGMENT_COLUMNS)
+    return campaigns.segment_effects(known.where(F.col("snapshot_dt").isNotNull()), SEGMENT_COLUMNS, settings.ks_alpha)
+
+
+def program_effect_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all campaigns together change per month: revenue and activity of the targetable base against the holdout."""
+    snap = common.snapshot(spark, tables_dir)
+    months = [r["dt"] for r in snap.select("dt").distinct().collect()]  # one value a month
+    rows = one_row_per_key(snap, ["dt", "subs_id"]).select("dt", "subs_id", "revenue_total", "active_ind")
+    return program.program_effects(program.member_months(rows, common.ledger_table(spark, tables_dir)), months)
+
+
 def campaign_launch_lists(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, out_dir: str | None = None) -> DataFrame:
     """Split each campaign's audience into subscribers to contact and its control slice.
 

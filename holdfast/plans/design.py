@@ -318,12 +318,16 @@ def design_study(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH
 # ---------------------------------------------------------------- design-time split
 
 
-def study_split(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """Whole-month split without history, on the monthly job's bands and core strata."""
+def study_rows(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """The whole month's eligible rows, history ignored, with the monthly job's bands."""
     month = month_of(report_month)
     rows = common.slice_rows(common.snapshot(spark, tables_dir), common.eligible_ids(spark, tables_dir, month), month)
-    keyed = common.with_strata_key(common.with_behavior_buckets(rows, settings.revenue_source), settings.strata)
-    return allocation.stratified_assign(keyed, settings)
+    return common.with_behavior_buckets(rows, settings.revenue_source)
+
+
+def study_split(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Whole-month split without history, on the monthly job's bands and core strata."""
+    return allocation.stratified_assign(common.with_strata_key(study_rows(spark, tables_dir, report_month, settings), settings.strata), settings)
 
 
 def strata_balance(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH) -> DataFrame:
@@ -368,6 +372,15 @@ def split_validation_study(spark: SparkSession, tables_dir: str, report_month=RE
     )
 
 
+def strata_core_trial(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """How many strata columns the split can bear: the month split once per nested design, each checked for balance."""
+    hashed = allocation.with_split_hash(study_rows(spark, tables_dir, report_month, settings), settings)
+    staged = workspace.materialize(hashed, "trial")  # hashed once, split once per design
+    trial = workspace.materialize(design.nested_trial(staged, settings).coalesce(1), "trial-report")
+    workspace.release(staged)
+    return trial
+
+
 def largest_ks_gaps(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """The ten balance features on which the design split's groups differ most."""
     split = workspace.materialize(study_split(spark, tables_dir, report_month, settings), "study-split")

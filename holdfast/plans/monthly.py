@@ -17,7 +17,7 @@ A run for month M:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,6 +247,48 @@ def ledger_month_rerun(
     return ledger_io.read_ledger(spark, result.ledger_path)
 
 
+# The next version of the holdout: a salt of its own and strata that are coarser than the first version's.
+NEXT_VERSION = SplitSettings(salt="global_holdout_v2", strata=("active_ind", "region", "arpu_bucket"))
+
+
+def holdout_new_version(
+    spark: SparkSession,
+    tables_dir: str,
+    report_month=REPORT_MONTH,
+    ledger_path: str | None = None,
+    new_ledger_path: str | None = None,
+    settings: SplitSettings = NEXT_VERSION,
+) -> DataFrame:
+    """Start a new holdout version beside the old one and show how every subscriber's group changes.
+
+    The whole slice is split afresh, gated, and written to a ledger of its own; a
+    rerun replaces that ledger's month.  The old ledger is only read: it gives each
+    subscriber's previous group and the number of the version before.
+    """
+    month, old_path = month_of(report_month), ledger_path or table_path(tables_dir, HOLDOUT_LEDGER)
+    path = new_ledger_path or workspace.new_work_dir(spark, "ledger-new-version")
+    if path.rstrip("/") == old_path.rstrip("/"):
+        raise ValueError("a new version needs a ledger of its own")
+    old = ledger_io.read_ledger(spark, old_path)
+    version = (old.agg(F.max("assignment_version")).first()[0] or 0) + 1
+    settings = replace(settings, version=version)
+    rows = common.with_behavior_buckets(common.report_slice(spark, tables_dir, month, old), settings.revenue_source)
+    split = workspace.materialize(allocation.stratified_assign(common.with_strata_key(rows, settings.strata), settings), "new-version")
+    verdict = gate(split, settings).first().asDict()
+    if not verdict["ok"]:
+        raise GateFailed(verdict)
+    ledger_io.replace_month(spark, path, month.start, ledger_batch(split, month.start, settings, dt.datetime.now(dt.timezone.utc).replace(microsecond=0)))
+    return split.select(
+        "subs_id",
+        F.col("existing_experiment_group").alias("previous_group"),
+        "experiment_group",
+        "is_control",
+        "split_hash",
+        "strata_key",
+        F.lit(version).cast("bigint").alias("assignment_version"),
+    )
+
+
 def ledger_batch_rows(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """The month's new assignments as ledger rows; a repeated id fails the batch."""
     month = month_of(report_month)
