@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, TimestampType
 
 from .ordering import exact_quantiles
+from .sketches import quantile_sketches, sketched_quantiles
 from ..settings import DATE_COLUMNS, HEAVY_TAILED_COLUMNS, IDENTIFIER_COLUMNS, SENSITIVE_COLUMNS, ProfileSettings
 
 MISSING = "MISSING"
@@ -104,13 +105,12 @@ def numeric_profile(
     df: DataFrame,
     columns: Sequence[str],
     approx: bool = False,
-    accuracy: int = 100000,
     quantiles: DataFrame | None = None,
 ) -> DataFrame:
     """Distribution summary per numeric column, with bias-corrected skew and excess kurtosis.
 
-    Quantiles interpolate linearly between order statistics (exact), or use
-    ``percentile_approx`` when ``approx``.  Spark's ``skewness`` and
+    Quantiles interpolate linearly between order statistics, which come from
+    sketches when ``approx``.  Spark's ``skewness`` and
     ``kurtosis`` are the population moments g1 and g2; they are corrected
     for sample size as spreadsheet SKEW and KURT are.  ``quantiles`` (feature,
     _p01, _p50, _p99) may be passed when already computed.
@@ -123,9 +123,7 @@ def numeric_profile(
     if quantiles is not None:
         quant = quantiles.select("feature", *qs)
     elif approx:
-        quant = long.groupBy("feature").agg(F.percentile_approx(v, list(qs.values()), accuracy).alias("_q")).select(
-            "feature", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(qs)]
-        )
+        quant = sketched_quantiles(quantile_sketches(long), qs)
     else:
         quant = exact_quantiles(long, ["feature"], "value", qs)
     agg = long.groupBy("feature").agg(

@@ -260,8 +260,9 @@ def feature_impact_from(pop: DataFrame, policy: DataFrame, thresholds: DesignThr
     designs = {"core_mandatory": CORE_STRATA}
     for c in yes:
         designs[f"add:{c}"] = CORE_STRATA + (c,)
-    finest = design.finest_counts(pop, [c for cs in designs.values() for c in cs])
-    cap = design.capacity_recommendation(design.capacity_table(finest, designs), "core_mandatory", thresholds)
+    # over this many columns nearly every row is a stratum of its own, so each design counts the rows itself
+    rows_as_counts = pop.select(*dict.fromkeys(c for cs in designs.values() for c in cs), F.lit(1).alias("_rows"))
+    cap = design.capacity_recommendation(design.capacity_table(rows_as_counts, designs), "core_mandatory", thresholds)
     cap = cap.where(F.col("design") != "core_mandatory").select(
         F.substring_index(F.col("design"), ":", -1).alias("feature_name"),
         F.col("observed_strata_in_slice").alias("observed_strata_if_added"),

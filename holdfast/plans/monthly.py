@@ -187,6 +187,8 @@ def run_month(
     """
     month = month_of(report_month)
     path = ledger_path or staged_ledger(spark, tables_dir)
+    if not dry_run:
+        ledger_io.finish_switches(spark, path)
     ledger = ledger_io.read_ledger(spark, path)
     rows = workspace.materialize(assign_month(spark, tables_dir, month, ledger, settings))
     new_rows = rows.where(F.col("is_new"))

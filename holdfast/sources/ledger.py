@@ -80,7 +80,8 @@ def replace_month(spark: SparkSession, path: str, month: dt.date, batch: DataFra
     Returns the number of rows the month held before.  The batch is written in
     full beside the ledger's months first and then takes the month's place, so a
     write that fails leaves the old month as it was.  The rows it replaces stay in
-    a folder ``_replaced-<month>-<id>``.  An empty batch clears the month.
+    a folder ``_replaced-<month>-<id>``.  An empty batch clears the month.  Call
+    ``finish_switches`` first where an earlier run may have been interrupted.
     """
     removed = read_ledger(spark, path).where(F.col(PARTITION_COLUMN) == F.lit(month)).count()
     rows = conform(batch).drop(PARTITION_COLUMN)
@@ -91,6 +92,30 @@ def replace_month(spark: SparkSession, path: str, month: dt.date, batch: DataFra
     return removed
 
 
+def finish_switches(spark: SparkSession, path: str) -> list[str]:
+    """Complete replacements of months that were interrupted after the old month was set aside.
+
+    Such a month is missing from the ledger, while its new rows lie complete beside it.
+    Returns the names of the month folders put in place.  Must not run while another
+    run writes to the same ledger.
+    """
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path
+    root = folder(path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names, finished = {f.getPath().getName() for f in fs.listStatus(root)}, []
+    for name in sorted(n for n in names if n.startswith("_replaced-")):
+        run = name.removeprefix("_replaced-")
+        month, incoming = f"{PARTITION_COLUMN}={run.rpartition('-')[0]}", f"_incoming-{run}"
+        if month not in names and incoming in names:
+            if not fs.rename(folder(root, incoming), folder(root, month)):
+                raise OSError(f"could not put {incoming} in the place of {month}")
+            finished.append(month)
+    return finished
+
+
 def _switch(spark: SparkSession, incoming: str, live: str, replaced: str) -> None:
     """Put the folder ``incoming`` in the place of ``live``, which moves to ``replaced``."""
     sc = spark.sparkContext

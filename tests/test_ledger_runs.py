@@ -1,13 +1,16 @@
 """Monthly runs against a private ledger: persistence, reruns, dry runs and the gate."""
 
+import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.plans import monthly
+from holdfast.plans import common, monthly
 from holdfast.settings import SplitSettings
 from holdfast.sources import ledger as ledger_io
+from holdfast.sources import workspace
 
 
 def _ledger_copy(spark, tables):
@@ -62,6 +65,23 @@ def test_failed_gate_leaves_ledger_unchanged(spark, small_dir):
     assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == snapshot
 
 
+def test_interrupted_replacement_is_finished(spark, small_dir):
+    path = tempfile.mkdtemp(prefix="holdfast-ledger-") + "/ledger"
+    ledger_io.import_ledger(common.ledger_table(spark, small_dir), path)
+    january = dt.date(2026, 1, 1)
+    old = ledger_io.read_ledger(spark, path)
+    others = _rows(old.where(F.col("assignment_dt") != F.lit(january)), LEDGER_KEY)
+    batch = workspace.materialize(old.where((F.col("assignment_dt") == F.lit(january)) & (F.col("subs_id") % 2 == 0)))
+    ledger_io.replace_month(spark, path, january, batch)
+    # as a run leaves it that ends between setting the old month aside and putting the new one in place
+    replaced = next(Path(path).glob("_replaced-2026-01-01-*"))
+    Path(ledger_io.month_path(path, january)).rename(replaced.with_name(replaced.name.replace("_replaced", "_incoming")))
+    assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == others
+    assert ledger_io.finish_switches(spark, path) == ["assignment_dt=2026-01-01"]
+    assert _rows(ledger_io.read_ledger(spark, path), LEDGER_KEY) == sorted(others + _rows(batch, LEDGER_KEY))
+    assert ledger_io.finish_switches(spark, path) == []
+
+
 def test_initial_load_creates_ledger(spark, small_dir):
     path = tempfile.mkdtemp(prefix="holdfast-ledger-") + "/ledger"
     assert ledger_io.read_ledger(spark, path).count() == 0
@@ -77,7 +97,6 @@ def test_empty_batch_clears_month(spark, small_dir):
     path = _ledger_copy(spark, small_dir)
     month = ledger_io.read_ledger(spark, path).where(F.col("assignment_dt") == F.lit("2026-01-01").cast("date")).count()
     empty = spark.createDataFrame([], ledger_io.LEDGER_SCHEMA)
-    import datetime as dt
 
     removed = ledger_io.replace_month(spark, path, dt.date(2026, 1, 1), empty)
     assert removed == month
