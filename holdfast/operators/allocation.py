@@ -10,6 +10,8 @@ permanent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,27 +23,28 @@ KEY = "strata_key"
 HEX = "split_hash_hex"
 
 
-def allocate_quotas(df: DataFrame, share: float, key: str = KEY, counts: DataFrame | None = None) -> DataFrame:
+def allocate_quotas(df: DataFrame, share: float, key: str = KEY, counts: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
     """One row per stratum with its size and control quota ``k``.
 
     The stratum table is an aggregate, one row per stratum; the remainder
     ranking runs over that table, never over units.  ``counts`` (strata_key,
-    n) may be passed when the sizes are already known.
+    n) may be passed when the sizes are already known.  Each combination of the
+    columns ``within`` is a population of its own.
     """
     p = F.lit(float(share)).cast("double")
     if counts is None:
-        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    whole = Window.partitionBy()
+        counts = df.groupBy(*within, key).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*within)
     tf = F.col("n").cast("double") * p
     with_floor = counts.withColumns({"target_float": tf, "target_floor": F.floor(tf).cast("bigint")})
     with_floor = with_floor.withColumn("fractional", F.col("target_float") - F.col("target_floor").cast("double"))
     target = F.bround(F.sum("n").over(whole).cast("double") * p, 0).cast("bigint")
     leftover = target - F.sum("target_floor").over(whole)
-    order = Window.orderBy(F.col("fractional").desc(), F.col("n").desc(), F.col(key).asc())
+    order = whole.orderBy(F.col("fractional").desc(), F.col("n").desc(), F.col(key).asc())
     ranked = with_floor.withColumns({"remainder_rank": F.row_number().over(order).cast("int"), "_leftover": leftover})
     k = F.col("target_floor") + F.when(F.col("remainder_rank") <= F.col("_leftover"), 1).otherwise(0)
     return ranked.withColumn("k", k.cast("bigint")).select(
-        key, "n", "target_float", "target_floor", "fractional", "remainder_rank", "k"
+        *within, key, "n", "target_float", "target_floor", "fractional", "remainder_rank", "k"
     )
 
 
@@ -57,6 +60,7 @@ def rank_within_stratum(
     key: str = KEY,
     id_col: str = "subs_id",
     prefix_digits: int = 2,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Exact rank by (hash, id) inside each stratum, the stratum's quota, and the group.
 
@@ -64,19 +68,21 @@ def rank_within_stratum(
     digits; hex order is the hash order, so each block is contiguous.  Block
     sizes give both the stratum sizes for the quotas and each block's offset,
     and a window inside each block gives the exact rank.  A stratum holding
-    most of the population is spread over that many tasks.
+    most of the population is spread over that many tasks.  Each combination of
+    the columns ``within`` is split on its own.
     """
     keyed = hashed.withColumn("_sub", F.substring(HEX, 1, prefix_digits))
-    sizes = keyed.groupBy(key, "_sub").agg(F.count(F.lit(1)).alias("_c"))
-    quotas = allocate_quotas(hashed, share, key, counts=sizes.groupBy(key).agg(F.sum("_c").alias("n")))
-    before = Window.partitionBy(key).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    stratum = [*within, key]
+    sizes = keyed.groupBy(*stratum, "_sub").agg(F.count(F.lit(1)).alias("_c"))
+    quotas = allocate_quotas(hashed, share, key, counts=sizes.groupBy(*stratum).agg(F.sum("_c").alias("n")), within=within)
+    before = Window.partitionBy(*stratum).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         sizes.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-        .join(quotas.select(key, "k"), key)
+        .join(quotas.select(*stratum, "k"), stratum)
         .drop("_c")
     )
-    w = Window.partitionBy(key, "_sub").orderBy(HEX, id_col)
-    ranked = keyed.join(blocks, [key, "_sub"]).withColumn(
+    w = Window.partitionBy(*stratum, "_sub").orderBy(HEX, id_col)
+    ranked = keyed.join(blocks, [*stratum, "_sub"]).withColumn(
         "stratum_rank", (F.row_number().over(w) + F.col("_off")).cast("bigint")
     )
     control = F.col("stratum_rank") <= F.col("k")

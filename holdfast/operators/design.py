@@ -8,7 +8,6 @@ of scans does not grow with the number of designs.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.keys import MISSING, strata_key
 from ..functions.stats import ks_p_value_column
 from ..settings import DesignThresholds, SplitSettings
-from .allocation import rank_within_stratum
-from .checks import bh_qvalues, compare_arms, long_values, value_counts
+from ..sources.workspace import materialize, release
+from .allocation import HEX, rank_within_stratum
+from .checks import GROUP, bh_qvalues, compare_arms, long_values, value_counts
 
 SMALL = (5, 10, 20, 50)
 
@@ -134,32 +134,32 @@ def capacity_recommendation(capacity: DataFrame, baseline: str, t: DesignThresho
 def nested_trial(hashed: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Split ``hashed`` once per nested strata design and find where control and test stop matching.
 
-    Design k uses the first k of the settings' strata columns.  All designs are
-    compared in one KS pass, each with q-values of its own.  ``recommended`` marks the
+    Design k uses the first k of the settings' strata columns.  All designs are split
+    and compared in one pass, each with q-values of its own.  ``recommended`` marks the
     finest design up to which every one is balanced.
     """
-    depths = range(len(settings.strata) + 1)
-    splits = [rank_within_stratum(hashed.withColumn("strata_key", strata_key(settings.strata[:k])), settings.control_share) for k in depths]
-    union = lambda parts: reduce(DataFrame.unionByName, parts)
-    sizes = union([
-        split.agg(F.count_distinct("strata_key").alias("strata"), F.count_if(F.col("is_control") == 1).alias("control_n")).select(
-            F.lit(k).alias("k"), F.lit(settings.strata[k - 1] if k else None).cast("string").alias("added_column"), "strata", "control_n"
-        )
-        for k, split in zip(depths, splits)
-    ])
-    counts = union([
-        value_counts(long_values(split, settings.ks_features)).withColumn("feature", F.concat(F.lit(f"{k}|"), "feature"))
-        for k, split in zip(depths, splits)
-    ])
-    found = compare_arms(counts)
+    strata = settings.strata
+    designs = [
+        F.struct(F.lit(k).alias("depth"), strata_key(strata[:k]).alias("strata_key"))
+        for k in range(len(strata) + 1)
+    ]
+    units = hashed.select("subs_id", HEX, *settings.ks_features, F.explode(F.array(*designs)).alias("_d"))
+    units = units.select("subs_id", HEX, *settings.ks_features, "_d.*")
+    split = materialize(rank_within_stratum(units, settings.control_share, within=("depth",)), "nested-splits")
+    sizes = split.groupBy("depth").agg(F.count_distinct("strata_key").alias("strata"), F.count_if(F.col("is_control") == 1).alias("control_n"))
+    long = long_values(split, settings.ks_features, ("depth", GROUP))
+    found = compare_arms(value_counts(long.withColumn("feature", F.concat_ws("|", "depth", "feature"))))
     p_value = ks_p_value_column(F.col("control_n"), F.col("test_n"), F.col("ks_stat"), settings.ks_exact_max_n)
     part = lambda n: F.split("feature", r"\|")[n]
-    found = bh_qvalues(found.select(part(0).cast("int").alias("k"), part(1).alias("feature"), "ks_stat", p_value.alias("p_value")), within=("k",))
+    found = bh_qvalues(found.select(part(0).cast("int").alias("depth"), part(1).alias("feature"), "ks_stat", p_value.alias("p_value")), within=("depth",))
     worst = F.min(F.struct((-F.col("ks_stat")).alias("_less"), F.col("feature").alias("name")))
-    checked = found.groupBy("k").agg(
+    checked = found.groupBy("depth").agg(
         F.max("ks_stat").alias("max_ks_stat"), worst["name"].alias("worst_feature"), F.count_if(F.col("fdr_q_value") < settings.ks_alpha).alias("ks_significant")
     )
-    report = sizes.join(checked, "k", "left").withColumn("ks_significant", F.coalesce("ks_significant", F.lit(0)))
-    report = report.withColumn("balanced", F.col("ks_significant") == 0)
+    report = sizes.join(checked, "depth", "left").withColumn("ks_significant", F.coalesce("ks_significant", F.lit(0)))
+    added = F.get(F.array(F.lit(None).cast("string"), *map(F.lit, strata)), F.col("depth"))
+    report = report.withColumns({"added_column": added, "balanced": F.col("ks_significant") == 0}).withColumnRenamed("depth", "k")
     first_bad = F.min(F.when(~F.col("balanced"), F.col("k"))).over(Window.partitionBy())  # one row per design
-    return report.withColumn("recommended", F.col("k") == F.coalesce(first_bad, F.lit(len(depths))) - 1)
+    trial = materialize(report.withColumn("recommended", F.col("k") == F.coalesce(first_bad, F.lit(len(designs))) - 1).coalesce(1), "trial-report")
+    release(split)
+    return trial

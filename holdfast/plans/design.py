@@ -375,11 +375,10 @@ def split_validation_study(spark: SparkSession, tables_dir: str, report_month=RE
 
 def strata_core_trial(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """How many strata columns the split can bear: the month split once per nested design, each checked for balance."""
-    hashed = allocation.with_split_hash(study_rows(spark, tables_dir, report_month, settings), settings)
-    staged = workspace.materialize(hashed, "trial")  # hashed once, split once per design
-    trial = workspace.materialize(design.nested_trial(staged, settings).coalesce(1), "trial-report")
+    staged = workspace.materialize(allocation.with_split_hash(study_rows(spark, tables_dir, report_month, settings), settings), "trial")
+    trial = design.nested_trial(staged, settings)
     workspace.release(staged)
-    return trial
+    return trial.select("k", "added_column", "strata", "control_n", "max_ks_stat", "worst_feature", "ks_significant", "balanced", "recommended")
 
 
 def largest_ks_gaps(spark: SparkSession, tables_dir: str, report_month=REPORT_MONTH, settings: SplitSettings = SplitSettings()) -> DataFrame:
