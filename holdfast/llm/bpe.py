@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 
 #: How the vocabulary expects text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, and parts of them, whose ids are remembered up to a length; twice as many at times.
-REMEMBERED, REMEMBERED_PARTS, REMEMBERED_CHARS = 200_000, 50_000, 64
+#: Words whose ids are remembered up to a length; twice as many at times.
+REMEMBERED, REMEMBERED_CHARS = 250_000, 64
 #: Longest text cut at once; longer ones are cut in pieces that end before white space.
 PIECE_CHARS = 1 << 20
 
@@ -111,47 +111,65 @@ class Encoder:
     def __init__(self, tokens: list[bytes], whole: PerfectHash) -> None:
         self.tokens, self.whole = tokens, whole
         self.words = Memory(self.word, REMEMBERED)
-        self.pieces = Memory(lambda piece: self.merge(piece.encode()), REMEMBERED_PARTS)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.packed = [rank.to_bytes(4, "little") for rank in range(len(tokens))]
+        self.bytes = [self.ranks.get(bytes([b])) for b in range(256)]
+        #: Rank of every two bytes, by the first and the second.
+        self.two = [[self.ranks.get(bytes([a, b])) for b in range(256)] for a in range(256)]
         self.cut = regex.compile(SPLIT_PATTERN).findall
         #: White space runs of two or more with the word behind them: what single spaces don't separate.
         self.wide = re.compile(r"(\s\s+\S*)")
         self.piece_end = re.compile(r"(?<=\S)(?=\s)")
 
     def word(self, word: str) -> bytes:
-        return b"".join(map(self.pre_token, self.cut(word)))
+        """Ids of a word.  Its pre-tokens, where there are several, are remembered like words of their own."""
+        letters = word[1:] if word[0] == " " else word
+        if letters.isascii() and letters.isalpha():
+            return self.pre_token(word)
+        pieces = self.cut(word)
+        return self.pre_token(word) if len(pieces) == 1 else b"".join(map(self.words.__getitem__, pieces))
 
     def pre_token(self, piece: str) -> bytes:
         raw = piece.encode()
         rank = self.whole.candidate(raw)
-        return self.packed[rank] if self.tokens[rank] == raw else self.pieces[piece]
+        return self.packed[rank] if self.tokens[rank] == raw else self.merge(raw)
 
     def merge(self, raw: bytes) -> bytes:
         """Merge the pair of lowest rank, leftmost first, until no pair is in the vocabulary."""
         n, rank_of, push, pop = len(raw), self.ranks.get, heapq.heappush, heapq.heappop
         width = n.bit_length()
         low = (1 << width) - 1
-        end = list(range(1, n + 1))  # of the part that starts here; 0 once it is merged into the one before
+        end = list(range(1, n + 1))  # of the part that starts here
         before = list(range(-1, n))
-        # A heap entry is one number: rank, start and end of the merged pair.
-        heap = [((rank << width | i) << width) | i + 2 for i in range(n - 1) if (rank := rank_of(raw[i : i + 2])) is not None]
+        part = list(map(self.bytes.__getitem__, raw))  # rank of the part that starts here
+        two = self.two
+        pair = [two[a][b] for a, b in zip(raw, raw[1:], strict=False)]  # rank of that part and the next one together
+        pair.append(None)
+        # A heap entry is one number: rank and start of a pair.
+        heap = [rank << width | i for i, rank in enumerate(pair) if rank is not None]
         heapq.heapify(heap)
         while heap:
             entry = pop(heap)
-            stop, i = entry & low, entry >> width & low
-            middle = end[i]
-            if not middle or middle >= n or end[middle] != stop:
+            i = entry & low
+            if pair[i] != entry >> width:
                 continue  # one of the two parts has changed since
-            end[i], end[middle], before[stop] = stop, 0, i
-            if stop < n and (rank := rank_of(raw[i : end[stop]])) is not None:
-                push(heap, ((rank << width | i) << width) | end[stop])
+            middle = end[i]
+            end[i] = stop = end[middle]
+            part[i], pair[middle], before[stop] = pair[i], None, i
+            if stop < n:
+                pair[i] = rank = rank_of(raw[i : end[stop]])
+                if rank is not None:
+                    push(heap, rank << width | i)
+            else:
+                pair[i] = None
             left = before[i]
-            if left >= 0 and (rank := rank_of(raw[left:stop])) is not None:
-                push(heap, ((rank << width | left) << width) | stop)
+            if left >= 0:
+                pair[left] = rank = rank_of(raw[left:stop])
+                if rank is not None:
+                    push(heap, rank << width | left)
         out, i = [], 0
         while i < n:
-            out.append(self.packed[rank_of(raw[i : end[i]])])
+            out.append(self.packed[part[i]])
             i = end[i]
         return b"".join(out)
 
@@ -201,16 +219,21 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, token_ids binary, n_tokens long")
 
 
+def _joined(vocabulary: pa.LargeBinaryArray, ids: pa.Buffer) -> bytes:
+    """The tokens with these ids, one behind the other, as a column of them holds its values."""
+    return vocabulary.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2].to_pybytes() if ids.size else b""
+
+
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     at = encoded.columns.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        vocabulary = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            raw = [b"".join(map(token, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())], [*batch.schema.names, "decoded"])
+            raw = pa.array([_joined(vocabulary, ids.as_buffer()) for ids in batch.column(at)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, raw], [*batch.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return encoded.mapInArrow(run, f"{columns}, decoded binary")

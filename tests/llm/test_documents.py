@@ -118,6 +118,21 @@ def test_encoding_equals_the_reference_library_and_decodes_back(docs, rows):
         assert bytes(got[doc_id].decoded).decode() == (text or "")
 
 
+def test_merging_asks_the_vocabulary_twice_a_merge():
+    asked = []
+
+    class Counted(dict):
+        def get(self, key):
+            asked.append(key)
+            return super().get(key)
+
+    tokens = [bytes([b]) for b in range(256)] + [b"ab", b"abab", b"abababab"]
+    encoder = bpe.Encoder(tokens, bpe.PerfectHash(tokens))
+    encoder.ranks = Counted(encoder.ranks)
+    assert np.frombuffer(encoder.encode("ababababc"), "<u4").tolist() == [258, ord("c")]
+    assert len(asked) <= 2 * 7
+
+
 def test_mix_comes_near_its_targets(docs, spark, empty):
     sizes = mixing.sized(docs.select("doc_id", "source", "text")).cache()
     mixed = mixing.repetitions(sizes).collect()
