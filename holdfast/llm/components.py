@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from pyspark.sql import functions as F
 from holdfast.sources.workspace import materialize, release
 
 
+#: Rows of two ids that are sent to all tasks at most; more are joined by a shuffle.
+SENT_ROWS = 200_000
+
+
+def sender(rows: int) -> Callable[[DataFrame], DataFrame]:
+    """How to join a table of so many rows: sent to all tasks if it is small, else as Spark sees fit."""
+    return F.broadcast if rows <= SENT_ROWS else lambda table: table
+
+
 def roots(moves: DataFrame) -> DataFrame:
     """(node, root, moved) of a forest (node, root) that names each node's parent; ``moved`` is false throughout.
 
@@ -17,9 +27,10 @@ def roots(moves: DataFrame) -> DataFrame:
     length from pass to pass.  Roots themselves have no row.
     """
     moves, old = moves.select("node", "root"), None
+    sent = sender(moves.count())
     while True:
         for _ in range(2):
-            above = moves.select(F.col("node").alias("root"), F.col("root").alias("above"))
+            above = sent(moves.select(F.col("node").alias("root"), F.col("root").alias("above")))
             moves = moves.select("node", "root").join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("moved"))
         moves = materialize(moves, "roots")
         if old is not None:
@@ -47,7 +58,8 @@ def components(links: DataFrame) -> DataFrame:
         first = edges.groupBy(F.greatest(*ranks).alias("node")).agg(F.min(F.least(*ranks)).alias("root"))
         moves = materialize(first.select(F.col("node").bitwiseXOR(mask).alias("node"), F.col("root").bitwiseXOR(mask).alias("root")), "moves")
         ends = roots(moves)
-        of = lambda end: ends.select(F.col("node").alias(end), F.col("root").alias(f"to_{end}"))
+        sent = sender(ends.count())
+        of = lambda end: sent(ends.select(F.col("node").alias(end), F.col("root").alias(f"to_{end}")))
         led = edges.join(of("u"), "u", "left").join(of("v"), "v", "left").select(F.coalesce("to_u", "u").alias("u"), F.coalesce("to_v", "v").alias("v"))
         moved = labels.join(of("label"), "label", "left").select("node", F.coalesce("to_label", "label").alias("label"))
         old = edges, labels, moves, ends

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.components import components, roots
+from holdfast.llm.components import components, roots, sender
 from holdfast.sources.workspace import materialize, release
 
 SHINGLE_WORDS = 5
@@ -49,6 +49,8 @@ COUNT_BITS = 20
 BLOCK = 2048
 #: Ids that are sent to all tasks at most, 8 bytes each.
 SENT_IDS = 2_000_000
+#: So many open candidates are all confirmed at once; that costs less than to choose among them again.
+FEW_PAIRS = 20_000
 #: Of 64 one-bit tokens 8 differ on average at the threshold; 14 more are over five standard deviations.
 SKETCH_BITS = 22
 
@@ -180,33 +182,47 @@ def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return joined.select("a", "b", "gap", F.greatest("of_a", "of_b").alias("from"), F.least("of_a", "of_b").alias("to"))
 
 
+def _renamed(rows: DataFrame, moved: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the components in ``columns`` replaced by the ones they were merged into, as ``moved`` (old, new) tells."""
+    for c in columns:
+        rows = rows.join(moved.withColumnRenamed("old", c), c, "left").withColumn(c, F.coalesce("new", c)).drop("new")
+    return rows
+
+
 def connect(pairs: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
     """Merge the components ``found`` (node, component) that any confirmed candidate connects.
 
-    Twice every component is held against the closest one before it, which
-    connects most of a large group by one comparison a document.  What is still
-    unconnected is then confirmed in full.
+    Twice, or once if few candidates are left then, every component is held against
+    the closest one before it, which connects most of a large group by one comparison
+    a document.  What is still unconnected is then confirmed in full.
     """
     pairs = materialize(_across(pairs, found), "open-candidates")
     ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
     sets = _sets_of(docs, ends)
-    tried = pairs
-    for choice in ("closest", "closest", "all"):
+    rest, used = pairs, [found]
+    for turn, choice in enumerate(("closest", "closest", "all")):
+        if turn == 1 and rest.count() <= FEW_PAIRS:
+            choice = "all"
+        tried = rest
         if choice == "closest":
-            tried = tried.groupBy("from").agg(F.min(F.struct("gap", "a", "b", "to")).alias("pair")).select("from", "pair.*")
-        links = materialize(_confirmed(tried, sets), "links")
+            tried = rest.groupBy("from").agg(F.min(F.struct("gap", "a", "b", "to")).alias("pair")).select("from", "pair.*")
+        tried = materialize(tried, "tried")
+        links = materialize(_confirmed(sender(tried.count())(tried), sets), "links")
         if not links.isEmpty():
             if choice == "closest":
                 merged = roots(links.select(F.col("from").alias("node"), F.col("to").alias("root")))
             else:
                 merged = components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
-            of = merged.toDF("component", "root", *merged.columns[2:]).select("component", "root")
-            old = found
-            found = materialize(found.join(of, "component", "left").select("node", F.coalesce("root", "component").alias("component")), "components")
-            release(old, merged)
-        release(links)
-        tried = _across(pairs.select("a", "b", "gap"), found)
-    release(sets, ends, pairs)
+            used.append(merged)
+            moved = sender(merged.count())(merged.toDF("old", "new", *merged.columns[2:]).select("old", "new"))
+            found = _renamed(found, moved, "component")
+            apart = _renamed(rest, moved, "from", "to").where("from != to")
+            rest = apart.withColumns({"from": F.greatest("from", "to"), "to": F.least("from", "to")})
+        release(tried, links)
+        if choice == "all":
+            break
+    found = materialize(found.select("node", "component"), "components")
+    release(sets, ends, pairs, *used)
     return found
 
 

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import bpe, exact_dedup, language, mixing, near_dedup, pseudonyms, quality_model, quality_rules, url_reputation, wrappers
+from holdfast.llm import bpe, components, exact_dedup, language, mixing, near_dedup, pseudonyms, quality_model, quality_rules, url_reputation, wrappers
+from holdfast.sources.workspace import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -133,6 +134,25 @@ def test_merging_asks_the_vocabulary_twice_a_merge():
     assert len(asked) <= 2 * 7
 
 
+def test_few_links_are_followed_without_a_shuffle(spark, monkeypatch):
+    plans = []
+
+    def staged(df, purpose="stage"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(components, "materialize", staged)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        chain = spark.createDataFrame([(n, n - 1) for n in range(1, 12)], "node long, root long")
+        got = components.roots(chain).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.node, r.root) for r in got} == {(n, 0) for n in range(1, 12)}
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_mix_comes_near_its_targets(docs, spark, empty):
     sizes = mixing.sized(docs.select("doc_id", "source", "text")).cache()
     mixed = mixing.repetitions(sizes).collect()
